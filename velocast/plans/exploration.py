@@ -448,6 +448,35 @@ def station_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         (expected - F.col("_labelled_seen")).cast("bigint").alias("missing_hours"))
 
 
+STATION_DATA_QUALITY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, datetime
+                               ORDER BY loaded_at DESC, rec_id DESC) AS rn
+  FROM hourly_rentals),
+per_hour AS (
+  SELECT station_id, datetime, count(*) AS n_rows, count(DISTINCT rec_id) AS records,
+         count(DISTINCT CASE WHEN loaded_at > datetime + INTERVAL 24 HOUR THEN rec_id END) AS late,
+         max(CASE WHEN rn = 1 THEN (weather IS NULL)::INT END) AS null_w,
+         max(CASE WHEN rn = 1 THEN ("count" = 0)::INT END) AS zero_c
+  FROM ranked GROUP BY 1, 2),
+per_station AS (
+  SELECT station_id, sum(n_rows) AS n_rows, sum(records) AS records, count(*) AS hours,
+         count(*) FILTER (WHERE records > 1) AS corrected_hours, sum(late) AS late_records,
+         sum(null_w) AS null_weather_hours, sum(zero_c) AS zero_count_hours,
+         min(datetime) AS first_hour, max(datetime) AS last_hour,
+         count(*) FILTER (WHERE day(datetime) <= 19) AS seen
+  FROM per_hour GROUP BY 1)
+SELECT station_id, CAST(n_rows AS BIGINT) AS rows, CAST(n_rows - records AS BIGINT) AS repeated_rows,
+       CAST(records AS BIGINT) AS records, hours, corrected_hours,
+       CAST(late_records AS BIGINT) AS late_records,
+       CAST(null_weather_hours AS BIGINT) AS null_weather_hours,
+       CAST(zero_count_hours AS BIGINT) AS zero_count_hours, first_hour, last_hour,
+       CAST((SELECT count(*) FROM generate_series(first_hour, last_hour, INTERVAL 1 HOUR) AS g(t)
+             WHERE day(t) <= 19) - seen AS BIGINT) AS missing_hours
+FROM per_station
+"""
+
+
 def request_scoring_readiness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct request: copies, known station, NULL predictors, weather
     code in range, and whether it is ready to score."""
