@@ -12,6 +12,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [REPO_ROOT] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
 TABLES = ["hourly_rentals", "hourly_requests", "stations", "systems", "feed_lines",
           "cv_metrics", "heldout_preds"]
 

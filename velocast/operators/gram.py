@@ -50,16 +50,19 @@ def _packed_size(p: int) -> int:
     return m * (m + 1) // 2
 
 
-def _partial_grams(p: int, shift: np.ndarray):
+def _partial_grams(p: int, k: int, shift: np.ndarray):
+    """Arrow function: per batch and group key, the packed upper triangle of
+    ``A' W A`` with ``A = [1, x - shift, y]``; sums over the task's batches."""
     iu = np.triu_indices(p + 2)
+    names = [f"_g{j}" for j in range(k)]
 
     def run(batches):
-        acc: dict[int, np.ndarray] = {}
+        acc: dict[tuple, np.ndarray] = {}
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            g = batch.column("_g").to_numpy(zero_copy_only=False)
+            g = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names], axis=1)
             x = batch.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(n, p)
             y = batch.column("_y").to_numpy(zero_copy_only=False)
             w = batch.column("_w").to_numpy(zero_copy_only=False)
@@ -67,42 +70,57 @@ def _partial_grams(p: int, shift: np.ndarray):
             a[:, 0] = 1.0
             a[:, 1:p + 1] = x - shift
             a[:, p + 1] = y
-            for key in np.unique(g):
-                sel = g == key
+            keys, inverse = np.unique(g, axis=0, return_inverse=True)
+            inverse = inverse.reshape(-1)
+            for i, key in enumerate(keys):
+                sel = inverse == i
                 aw = a[sel] * w[sel, None]
                 m = aw.T @ a[sel]
-                k = int(key)
-                if k in acc:
-                    acc[k] += m
+                kk = tuple(int(v) for v in key)
+                if kk in acc:
+                    acc[kk] += m
                 else:
-                    acc[k] = m
-        for k, m in acc.items():
+                    acc[kk] = m
+        for kk, m in acc.items():
             vals = m[iu]
+            cols = [pa.array(np.full(len(vals), v, dtype=np.int64)) for v in kk]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(vals), k, dtype=np.int64)),
-                 pa.array(np.arange(len(vals), dtype=np.int32)),
-                 pa.array(vals)],
-                names=["_g", "_i", "_v"])
+                cols + [pa.array(np.arange(len(vals), dtype=np.int32)), pa.array(vals)],
+                names=names + ["_i", "_v"])
 
     return run
 
 
-def gram_table(df: DataFrame, x: list[Column], y: Column, group: Column | None = None,
+def _group_list(group) -> list[Column]:
+    if group is None:
+        return [F.lit(0)]
+    if isinstance(group, Column):
+        return [group]
+    return list(group)
+
+
+def gram_table(df: DataFrame, x: list[Column], y: Column, group=None,
                weight: Column | None = None, shift: list[float] | None = None) -> DataFrame:
-    """Long table ``(_g, _i, _v)`` of summed packed Gram entries per group.
+    """Long table ``(_g0.., _i, _v)`` of summed packed Gram entries per group.
 
+    ``group`` is None (one group), an integer column, or a list of them.
+    Each task reduces its rows to one small matrix per group before the
+    shuffle, so a group holding most rows costs one partial matrix per task.
     Rows with a NULL among ``x`` or ``y`` must be removed by the caller.
     """
     p = len(x)
+    groups = _group_list(group)
+    k = len(groups)
     sh = np.asarray(shift if shift is not None else np.zeros(p), dtype=float)
     sel = df.select(
-        (group if group is not None else F.lit(0)).cast("bigint").alias("_g"),
+        *[g.cast("bigint").alias(f"_g{j}") for j, g in enumerate(groups)],
         F.array(*[c.cast("double") for c in x]).alias("_x"),
         y.cast("double").alias("_y"),
         (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"),
     )
-    parts = sel.mapInArrow(_partial_grams(p, sh), "_g bigint, _i int, _v double")
-    return parts.groupBy("_g", "_i").agg(F.sum("_v").alias("_v"))
+    schema = ", ".join([f"_g{j} bigint" for j in range(k)] + ["_i int", "_v double"])
+    parts = sel.mapInArrow(_partial_grams(p, k, sh), schema)
+    return parts.groupBy(*[f"_g{j}" for j in range(k)], "_i").agg(F.sum("_v").alias("_v"))
 
 
 def unpack(p: int, values: np.ndarray) -> GramStats:
@@ -114,20 +132,58 @@ def unpack(p: int, values: np.ndarray) -> GramStats:
                      m[1:p + 1, p + 1].copy(), float(m[0, p + 1]), float(m[p + 1, p + 1]))
 
 
-def collect_grams(df: DataFrame, x: list[Column], y: Column, group: Column | None = None,
+def collect_grams(df: DataFrame, x: list[Column], y: Column, group=None,
                   weight: Column | None = None,
-                  shift: list[float] | None = None) -> dict[int, GramStats]:
-    """Gram statistics per group, collected to the driver (model-sized)."""
+                  shift: list[float] | None = None) -> dict:
+    """Gram statistics per group, collected to the driver (model-sized).
+
+    Keys are ints for one group column and tuples for several."""
     p = len(x)
+    k = len(_group_list(group))
     rows = gram_table(df, x, y, group, weight, shift).collect()
     size = _packed_size(p)
-    packed: dict[int, np.ndarray] = {}
+    packed: dict = {}
     for r in rows:
-        packed.setdefault(int(r["_g"]), np.zeros(size))[int(r["_i"])] = r["_v"]
-    return {k: unpack(p, v) for k, v in packed.items()}
+        key = int(r["_g0"]) if k == 1 else tuple(int(r[f"_g{j}"]) for j in range(k))
+        packed.setdefault(key, np.zeros(size))[int(r["_i"])] = r["_v"]
+    return {key: unpack(p, v) for key, v in packed.items()}
 
 
 def centres(df: DataFrame, x: list[Column]) -> list[float]:
     """Column means, used as the shift that conditions the Gram sums."""
     row = df.agg(*[F.avg(c.cast("double")).alias(f"c{i}") for i, c in enumerate(x)]).collect()[0]
     return [float(row[f"c{i}"]) if row[f"c{i}"] is not None else 0.0 for i in range(len(x))]
+
+
+def solve_per_group(grams: DataFrame, p: int, keys: list[str], solve, schema: str,
+                    extra: DataFrame | None = None) -> DataFrame:
+    """Run ``solve(key_values, {sub_key: GramStats}, extras)`` on the
+    executors, once per value of ``keys`` (a prefix of the group columns).
+
+    Used when there are many groups (stations, stacks): each group's packed
+    matrices are small, so the solves spread over tasks instead of passing
+    every matrix through the driver.  ``extra`` is a table keyed by ``keys``
+    whose other columns reach ``solve`` as the dict ``extras``.  ``solve``
+    returns a pandas DataFrame in ``schema``.  Remaining group columns form
+    the sub-key.
+    """
+    gcols = [c for c in grams.columns if c.startswith("_g")]
+    rest = [c for c in gcols if c not in keys]
+    extra_cols: list[str] = []
+    if extra is not None:
+        extra_cols = [c for c in extra.columns if c not in keys]
+        grams = grams.join(extra, keys)
+    size = _packed_size(p)
+
+    def run(pdf):
+        key_vals = tuple(int(pdf[k].iloc[0]) for k in keys)
+        extras = {c: pdf[c].iloc[0] for c in extra_cols}
+        stats = {}
+        for sub, part in (pdf.groupby(rest, sort=True) if rest else [((), pdf)]):
+            sub = sub if isinstance(sub, tuple) else (sub,)
+            vec = np.zeros(size)
+            vec[part["_i"].to_numpy()] = part["_v"].to_numpy()
+            stats[tuple(int(v) for v in sub)] = unpack(p, vec)
+        return solve(key_vals, stats, extras)
+
+    return grams.groupBy(*keys).applyInPandas(run, schema)

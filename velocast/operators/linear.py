@@ -224,7 +224,7 @@ def standard_fit(pr: StandardProblem, slopes: np.ndarray, terms: list[str]) -> L
 
 # ----------------------------------------------------- non-negative lasso blend
 
-def nonneg_lasso(stats: GramStats, penalty: float, max_sweeps: int = 20000,
+def nonneg_lasso(stats: GramStats, penalty: float, max_sweeps: int = 30,
                  tol: float = 1e-16) -> tuple[float, np.ndarray]:
     """min sum((y - b0 - P w)^2)/(2n) + penalty * sum(w), w >= 0, b0 free.
 
