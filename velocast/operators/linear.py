@@ -103,12 +103,16 @@ def alias_pattern(cxx: np.ndarray, tol: float = ALIAS_TOL) -> np.ndarray:
     return aliased
 
 
-def ols(stats: GramStats, terms: list[str], shift: np.ndarray | None = None) -> LinearFit:
-    """Least squares with an intercept from (shifted) Gram statistics."""
+def ols(stats: GramStats, terms: list[str], shift: np.ndarray | None = None,
+        aliased: np.ndarray | None = None) -> LinearFit:
+    """Least squares with an intercept from (shifted, possibly weighted) Gram
+    statistics.  ``aliased`` fixes the dropped terms; by default they are
+    found from the statistics themselves."""
     p = len(terms)
     shift = np.zeros(p) if shift is None else np.asarray(shift, dtype=float)
     m, ybar, cxx, cxy, _ = centred(stats)
-    aliased = alias_pattern(cxx)
+    if aliased is None:
+        aliased = alias_pattern(cxx)
     keep = np.where(~aliased)[0]
     coef = np.zeros(p)
     if len(keep):
@@ -116,7 +120,18 @@ def ols(stats: GramStats, terms: list[str], shift: np.ndarray | None = None) ->
         sub = cxx[np.ix_(keep, keep)] / np.outer(d, d)
         coef[keep] = np.linalg.solve(sub, cxy[keep] / d) / d
     # Centre at the training means (in original units).
-    return LinearFit(terms, coef, aliased, m + shift, float(ybar))
+    return LinearFit(terms, coef, np.asarray(aliased, dtype=bool), m + shift, float(ybar))
+
+
+def sse(stats: GramStats, fit: LinearFit, shift: np.ndarray) -> float:
+    """Sum of squared errors of ``fit`` over the rows summarised by ``stats``
+    (Gram sums of ``x - shift``), without another pass over the rows."""
+    keep = ~fit.aliased
+    b = np.where(keep, fit.coef, 0.0)
+    # prediction = base + b'(x - center) = c + b'(x - shift)
+    c = fit.base - float(b @ (fit.center - shift))
+    return float(stats.syy - 2 * c * stats.sy - 2 * b @ stats.sxy + c * c * stats.n
+                 + 2 * c * (b @ stats.sx) + b @ stats.sxx @ b)
 
 
 # ---------------------------------------------------------------- elastic net
@@ -152,38 +167,158 @@ def _soft(x: np.ndarray, t: np.ndarray) -> np.ndarray:
 
 
 def elastic_net_many(problems: list[StandardProblem], penalties: np.ndarray,
-                     mixtures: np.ndarray, max_sweeps: int = 5000,
+                     mixtures: np.ndarray, max_sweeps: int = 2000,
                      tol: float = 1e-13) -> np.ndarray:
     """Solve K elastic-net problems; returns standardised slopes (K, p).
 
-    ``problems[k]`` pairs with ``penalties[k]`` and ``mixtures[k]``.
+    ``problems[k]`` pairs with ``penalties[k]`` and ``mixtures[k]``.  Pure
+    ridge problems (mixture 0) are solved directly; the others by
+    coordinate descent and an exact active-set polish.
     """
+    penalties = np.asarray(penalties, dtype=float)
+    mixtures = np.asarray(mixtures, dtype=float)
+    out = np.zeros((len(problems), problems[0].g.shape[0] if problems else 0))
+    ridge = np.where(mixtures == 0.0)[0]
+    other = np.where(mixtures != 0.0)[0]
+    for i in ridge:
+        pr = problems[i]
+        h = pr.g / pr.n + penalties[i] * np.eye(pr.g.shape[0])
+        out[i], *_ = np.linalg.lstsq(h, pr.c / pr.n, rcond=None)
+    # Problems sharing data and mixture are solved from the largest penalty
+    # down, each warm-started at the previous solution.
+    paths: dict[tuple[int, float], list[int]] = {}
+    for i in other:
+        paths.setdefault((id(problems[i]), float(mixtures[i])), []).append(int(i))
+    for members in paths.values():
+        members.sort(key=lambda i: -penalties[i])
+        start = None
+        for i in members:
+            pr = problems[i]
+            lam, alpha = penalties[i], mixtures[i]
+            h = pr.g / pr.n + lam * (1.0 - alpha) * np.eye(pr.g.shape[0])
+            out[i] = feature_sign(h, pr.c / pr.n, lam * alpha, start=start)
+            start = out[i]
+    return out
+
+
+def _solve_sym(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    try:
+        x = np.linalg.solve(a, b)
+        if np.all(np.isfinite(x)) and np.allclose(a @ x, b, rtol=1e-8, atol=1e-10):
+            return x
+    except np.linalg.LinAlgError:
+        pass
+    return np.linalg.lstsq(a, b, rcond=None)[0]
+
+
+def feature_sign(h: np.ndarray, r: np.ndarray, l1: float, max_iter: int = 1000,
+                 tol: float = 1e-10, start: np.ndarray | None = None) -> np.ndarray:
+    """Exact minimiser of ``b'Hb/2 - r'b + l1 * |b|_1`` (H positive
+    semi-definite) by feature-sign search (Lee, Battle, Raina and Ng, 2006):
+    grow the active set by the most violating zero coefficient, solve the
+    quadratic on the active set with fixed signs, and line-search to the
+    best sign change on the segment."""
+    p = len(r)
+    b = np.zeros(p) if start is None else np.asarray(start, dtype=float).copy()
+    theta = np.sign(b)
+    scale = max(1.0, float(np.max(np.abs(r))))
+
+    def objective(v):
+        return 0.5 * v @ h @ v - r @ v + l1 * np.abs(v).sum()
+
+    for _ in range(max_iter):
+        g = h @ b - r
+        zero = b == 0
+        active = ~zero
+        if np.all(np.abs(g[active] + l1 * theta[active]) <= tol * scale):
+            viol = np.where(zero, np.abs(g) - l1, -np.inf)
+            j = int(np.argmax(viol))
+            if viol[j] <= tol * scale:
+                break
+            theta[j] = -np.sign(g[j])
+            active[j] = True
+        for _inner in range(max_iter):
+            idx = np.where(active)[0]
+            new = _solve_sym(h[np.ix_(idx, idx)], r[idx] - l1 * theta[idx])
+            old = b[idx]
+            d = new - old
+            points = [1.0]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                t = -old / d
+            cross = (np.sign(new) != np.sign(old)) & (d != 0) & (t > 0) & (t < 1)
+            points += list(t[cross])
+            best, best_val = None, np.inf
+            for tt in points:
+                v = b.copy()
+                v[idx] = old + tt * d
+                if tt < 1.0:
+                    v[idx][np.abs(v[idx]) < 1e-15] = 0.0
+                val = objective(v)
+                if val < best_val:
+                    best, best_val = v, val
+            # Coefficients that reached zero at the chosen point leave the set.
+            best[np.abs(best) < 1e-14 * scale] = 0.0
+            b = best
+            active = b != 0
+            theta = np.sign(b)
+            g = h @ b - r
+            if not active.any() or np.all(np.abs(g[active] + l1 * theta[active]) <= tol * scale):
+                break
+    return b
+
+
+def _elastic_net_cd(problems: list[StandardProblem], penalties: np.ndarray,
+                    mixtures: np.ndarray, max_sweeps: int, tol: float,
+                    chunk: int = 25) -> np.ndarray:
+    """Coordinate descent vectorised over problems.  Every ``chunk`` sweeps,
+    each unfinished problem tries an exact solve on its current active set
+    and signs; problems whose exact solve meets the optimality conditions,
+    or whose updates have stalled, leave the batch."""
     k = len(problems)
-    g = np.stack([pr.g for pr in problems])
-    c = np.stack([pr.c for pr in problems])
-    n = np.array([pr.n for pr in problems])
+    g_all = np.stack([pr.g for pr in problems])
+    c_all = np.stack([pr.c for pr in problems])
+    n_all = np.array([pr.n for pr in problems])
     lam = np.asarray(penalties, dtype=float)
     alpha = np.asarray(mixtures, dtype=float)
-    p = g.shape[1]
-    b = np.zeros((k, p))
-    l1 = lam * alpha
-    l2 = lam * (1.0 - alpha)
-    diag = np.einsum("kjj->kj", g) / n[:, None]
-    denom = diag + l2[:, None]
-    safe = np.where(denom > 0, denom, 1.0)
-    for _ in range(max_sweeps):
-        worst = 0.0
-        for j in range(p):
-            rho = (c[:, j] - np.einsum("kp,kp->k", g[:, j, :], b)) / n + diag[:, j] * b[:, j]
-            new = np.where(denom[:, j] > 0, _soft(rho, l1) / safe[:, j], 0.0)
-            delta = new - b[:, j]
-            b[:, j] = new
-            worst = max(worst, float(np.max(delta * delta * diag[:, j])))
-        if worst < tol:
-            break
-    for i in range(k):
-        b[i] = _polish(problems[i], lam[i], alpha[i], b[i])
-    return b
+    p = g_all.shape[1]
+    b_all = np.zeros((k, p))
+    done = np.zeros(k, dtype=bool)
+    sweeps = 0
+    while sweeps < max_sweeps and not done.all():
+        idx = np.where(~done)[0]
+        g, c, n, b = g_all[idx], c_all[idx], n_all[idx], b_all[idx]
+        l1 = lam[idx] * alpha[idx]
+        l2 = lam[idx] * (1.0 - alpha[idx])
+        diag = np.einsum("kjj->kj", g) / n[:, None]
+        denom = diag + l2[:, None]
+        safe = np.where(denom > 0, denom, 1.0)
+        worst = np.zeros(len(idx))
+        for _ in range(chunk):
+            worst[:] = 0.0
+            for j in range(p):
+                rho = (c[:, j] - np.einsum("kp,kp->k", g[:, j, :], b)) / n + diag[:, j] * b[:, j]
+                new = np.where(denom[:, j] > 0, _soft(rho, l1) / safe[:, j], 0.0)
+                delta = new - b[:, j]
+                b[:, j] = new
+                worst = np.maximum(worst, delta * delta * diag[:, j])
+        sweeps += chunk
+        b_all[idx] = b
+        # Optimality conditions, vectorised: subgradient residual per problem.
+        grad = (np.einsum("kjp,kp->kj", g, b) - c) / n[:, None] + l2[:, None] * b
+        act = b != 0
+        viol = np.where(act, np.abs(grad + l1[:, None] * np.sign(b)),
+                        np.maximum(np.abs(grad) - l1[:, None], 0.0))
+        scale = np.maximum(1.0, np.max(np.abs(c), axis=1) / n)
+        ok_kkt = np.max(viol, axis=1) <= 1e-9 * scale
+        for pos, i in enumerate(idx):
+            if ok_kkt[pos] or worst[pos] < tol:
+                done[i] = True
+            elif sweeps % (4 * chunk) == 0:
+                cand, ok = _polish(problems[i], lam[i], alpha[i], b_all[i])
+                if ok:
+                    b_all[i] = cand
+                    done[i] = True
+    return b_all
 
 
 def _objective(pr: StandardProblem, lam: float, alpha: float, b: np.ndarray) -> float:
@@ -191,28 +326,35 @@ def _objective(pr: StandardProblem, lam: float, alpha: float, b: np.ndarray) ->
     return quad + lam * (alpha * np.abs(b).sum() + 0.5 * (1 - alpha) * (b @ b))
 
 
-def _polish(pr: StandardProblem, lam: float, alpha: float, b: np.ndarray) -> np.ndarray:
-    """Exact solve on the active set and signs found by coordinate descent,
-    kept only if it satisfies the optimality conditions at least as well."""
+def _polish(pr: StandardProblem, lam: float, alpha: float,
+            b: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Exact solve on the active set and signs found by coordinate descent.
+    Returns the solution and True when it satisfies the optimality
+    conditions and does not raise the objective, else ``b`` and False."""
     active = np.abs(b) > 0
     if not active.any():
-        return b
+        grad = -pr.c / pr.n
+        return b, bool(np.all(np.abs(grad) <= lam * alpha * (1 + 1e-9) + 1e-12))
     idx = np.where(active)[0]
     s = np.sign(b[idx])
     h = pr.g[np.ix_(idx, idx)] / pr.n + lam * (1 - alpha) * np.eye(len(idx))
     rhs = pr.c[idx] / pr.n - lam * alpha * s
     sol, *_ = np.linalg.lstsq(h, rhs, rcond=None)
     if np.any(np.sign(sol) != s):
-        return b
+        return b, False
     cand = np.zeros_like(b)
     cand[idx] = sol
     grad = (pr.g @ cand - pr.c) / pr.n + lam * (1 - alpha) * cand
     inactive = ~active
-    if np.any(np.abs(grad[inactive]) > lam * alpha + 1e-12):
-        return b
-    if _objective(pr, lam, alpha, cand) <= _objective(pr, lam, alpha, b) + 1e-15:
-        return cand
-    return b
+    scale = max(1.0, float(np.max(np.abs(pr.c / pr.n))))
+    if np.any(np.abs(grad[inactive]) > lam * alpha + 1e-10 * scale):
+        return b, False
+    resid = grad[idx] + lam * alpha * s
+    if np.any(np.abs(resid) > 1e-8 * scale):
+        return b, False
+    if _objective(pr, lam, alpha, cand) <= _objective(pr, lam, alpha, b) + 1e-12 * scale:
+        return cand, True
+    return b, False
 
 
 def standard_fit(pr: StandardProblem, slopes: np.ndarray, terms: list[str]) -> LinearFit:
