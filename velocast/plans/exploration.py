@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.functions import calendar as cal
-from velocast.operators import explore
+from velocast.operators import explore, smooth
 from velocast.operators.design import level_table
 from velocast.operators.resample import fold_of
 from velocast.plans import common
@@ -251,6 +251,33 @@ FROM cur GROUP BY 1, 2, 3
 """)
 
 
+def count_smooth_trend(spark: SparkSession, base_dir: str, points: int = 80) -> DataFrame:
+    """Smooth curves of hourly rentals against temperature and against time,
+    each a penalised cubic spline with its penalty chosen by generalised
+    cross-validation, evaluated at ``points`` evenly spaced values.  Time is
+    measured in seconds since 1970-01-01 (``x``), also given as text."""
+    cur = common.current(spark, base_dir).select("temp", "datetime", "count").cache()
+    try:
+        curves = {
+            "temp": smooth.fit_smooth(cur, F.col("temp"), F.col("count"), points),
+            "datetime": smooth.fit_smooth(cur, cal.trend_seconds("datetime"), F.col("count"),
+                                          points),
+        }
+    finally:
+        cur.unpersist()
+    rows = []
+    for var, c in curves.items():
+        for i, (x, f) in enumerate(zip(c["x"], c["fitted"])):
+            rows.append((var, i + 1, float(x), float(f), c["edf"], c["penalty"], c["rows"]))
+    out = spark.createDataFrame(
+        rows, "variable string, point int, x double, fitted double, edf double, "
+              "penalty double, rows bigint")
+    when = F.when(F.col("variable") == "datetime",
+                  F.date_format(F.timestamp_seconds(F.col("x")).cast("timestamp_ntz"),
+                                cal.TIME_TEXT_FORMAT))
+    return out.withColumn("x_text", when)
+
+
 # ------------------------------------------------------------ approximations
 
 def approx_station_count_quantiles(spark: SparkSession, base_dir: str,
