@@ -140,12 +140,19 @@ def collect_grams(df: DataFrame, x: list[Column], y: Column, group=None,
     Keys are ints for one group column and tuples for several."""
     p = len(x)
     k = len(_group_list(group))
-    rows = gram_table(df, x, y, group, weight, shift).collect()
+    tbl = gram_table(df, x, y, group, weight, shift).toArrow()
     size = _packed_size(p)
+    keys = np.stack([tbl.column(f"_g{j}").to_numpy() for j in range(k)], axis=1)
+    idx = tbl.column("_i").to_numpy()
+    val = tbl.column("_v").to_numpy()
     packed: dict = {}
-    for r in rows:
-        key = int(r["_g0"]) if k == 1 else tuple(int(r[f"_g{j}"]) for j in range(k))
-        packed.setdefault(key, np.zeros(size))[int(r["_i"])] = r["_v"]
+    uniq, inverse = np.unique(keys, axis=0, return_inverse=True)
+    inverse = inverse.reshape(-1)
+    for u, key in enumerate(uniq):
+        sel = inverse == u
+        vec = np.zeros(size)
+        vec[idx[sel]] = val[sel]
+        packed[int(key[0]) if k == 1 else tuple(int(v) for v in key)] = vec
     return {key: unpack(p, v) for key, v in packed.items()}
 
 
