@@ -12,8 +12,13 @@ from velocast.functions import targets
 from velocast.operators import gram, linear
 from velocast.operators.design import FittedRecipe, Recipe
 from velocast.operators.history import current_rentals, distinct_by_key
+from velocast.session import materialize
 from velocast.sources import tables
 
+TRAIN_COLUMNS = ["rec_id", "station_id", "system_id", "datetime", "season", "holiday",
+                 "workingday", "weather", "temp", "atemp", "humidity", "windspeed", "casual",
+                 "registered", "count"]
+
 PREDICTOR_INPUTS = ["season", "holiday", "workingday", "weather",
                     "temp", "atemp", "humidity", "windspeed", "datetime"]
 
@@ -42,6 +47,13 @@ def log_training(spark: SparkSession, base_dir: str, recipe: Recipe) -> DataFram
     return complete(cur.where(targets.positive("count")), recipe)
 
 
+def prepared(df: DataFrame) -> DataFrame:
+    """Training rows with only the model columns, written once to the
+    checkpoint folder: the fits read them several times, and the history
+    deduplication behind them then runs once."""
+    return materialize(df.select(*TRAIN_COLUMNS))
+
+
 def fit_linear(train: DataFrame, fitted: FittedRecipe, y: Column,
                group: Column | None = None) -> dict[int, linear.LinearFit]:
     """OLS of ``y`` on the recipe's terms, per group (one group if None)."""

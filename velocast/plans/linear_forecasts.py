@@ -16,7 +16,7 @@ from velocast.plans import common, recipes
 
 
 def _log_ols_forecast(spark: SparkSession, base_dir: str, recipe, output: str | None):
-    train = common.log_training(spark, base_dir, recipe)
+    train = common.prepared(common.log_training(spark, base_dir, recipe))
     fitted = recipe.fit(train)
     fit = common.fit_linear(train, fitted, targets.log_target("count"))[0]
     req = common.requests(spark, base_dir)
@@ -40,7 +40,7 @@ def raw_ols_forecast(spark: SparkSession, base_dir: str,
                      output: str | None = None) -> DataFrame:
     """Least squares of count on the raw predictors, floored at zero."""
     recipe = recipes.raw()
-    train = common.complete(common.current(spark, base_dir), recipe)
+    train = common.prepared(common.complete(common.current(spark, base_dir), recipe))
     fitted = recipe.fit(train)
     fit = common.fit_linear(train, fitted, F.col("count").cast("double"))[0]
     req = common.requests(spark, base_dir)

@@ -38,14 +38,7 @@ COEF_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("position", T.IntegerType()),
     T.StructField("estimate", T.DoubleType()), T.StructField("aliased", T.BooleanType())])
 
-TRAIN_COLUMNS = ["rec_id", "station_id", "system_id", "datetime", "season", "holiday",
-                 "workingday", "weather", "temp", "atemp", "humidity", "windspeed", "casual",
-                 "registered", "count"]
-
-
-def _prepared(df: DataFrame) -> DataFrame:
-    """Training rows with only the model columns, written once."""
-    return materialize(df.select(*TRAIN_COLUMNS))
+_prepared = common.prepared
 
 
 def _log_train(spark: SparkSession, base_dir: str, recipe: Recipe) -> DataFrame:
