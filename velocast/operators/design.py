@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 MAX_LEVELS = 10_000
 
 
+def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` without ``names``; an unknown name is an error, since a typo
+    would otherwise leave a leaking column in place silently."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    return df.drop(*names)
+
+
 @dataclass(frozen=True)
 class Categorical:
     name: str
