@@ -31,9 +31,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def current_rentals(rentals: DataFrame) -> DataFrame:
-    """Valid record of each station-hour: latest ``loaded_at``, then larger ``rec_id``."""
-    return latest_per_key(rentals, STATION_HOUR, ["loaded_at", "rec_id"])
+def current_rentals(rentals: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid record of each station-hour: latest ``loaded_at``, then larger ``rec_id``.
+
+    With ``columns``, only those columns (plus the station-hour key) are kept,
+    and only they and the ordering columns are read and shuffled."""
+    order = ["loaded_at", "rec_id"]
+    if columns is None:
+        return latest_per_key(rentals, STATION_HOUR, order)
+    wanted = [c for c in rentals.columns
+              if c in STATION_HOUR or c in order or c in columns]
+    picked = latest_per_key(rentals.select(*wanted), STATION_HOUR, order)
+    return picked.select(*[c for c in picked.columns if c in STATION_HOUR or c in columns])
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:

@@ -27,9 +27,10 @@ def rentals(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.load(spark, base_dir, tables.RENTALS)
 
 
-def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid record of every station-hour."""
-    return current_rentals(rentals(spark, base_dir))
+def current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid record of every station-hour; ``columns`` narrows what is read
+    and shuffled to those columns and the key."""
+    return current_rentals(rentals(spark, base_dir), columns)
 
 
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ RENTAL_HISTORY_CURRENT_SQL = _with_current("SELECT * FROM cur")
 
 def weather_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rentals per weather code (NULL included), labelled, with share."""
-    counts = explore.category_counts(common.current(spark, base_dir), "weather")
+    counts = explore.category_counts(common.current(spark, base_dir, ["weather"]), "weather")
     return counts.select("weather", cal.code_label("weather", cal.WEATHER_LABELS).alias("label"),
                          "hours", "share")
 
@@ -67,7 +67,8 @@ FROM cur GROUP BY weather
 
 def season_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of hourly rentals per season."""
-    box = explore.box_summary(common.current(spark, base_dir), "season", "count")
+    cur = common.current(spark, base_dir, ["season", "count"])
+    box = explore.box_summary(cur, "season", "count")
     return box.select(
         "season", cal.code_label("season", cal.SEASON_LABELS).alias("label"),
         F.col("hours").cast("bigint").alias("hours"), "q1", "median", "q3", "iqr",
@@ -103,7 +104,7 @@ FROM w
 
 def temp_count_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours and mean rentals per 2-degree temperature bin and 25-rental bin."""
-    cur = common.current(spark, base_dir).where(F.col("temp").isNotNull())
+    cur = common.current(spark, base_dir, ["temp", "count"]).where(F.col("temp").isNotNull())
     return explore.binned_density(
         cur,
         {"temp_bin": explore.floor_bin("temp", 2.0).cast("double"),
@@ -121,7 +122,7 @@ FROM cur WHERE temp IS NOT NULL GROUP BY 1, 2
 
 def time_count_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours and distinct stations per calendar month and 25-rental bin."""
-    cur = common.current(spark, base_dir)
+    cur = common.current(spark, base_dir, ["count"])
     return explore.binned_density(
         cur,
         {"month": cal.month_start("datetime"),
@@ -142,7 +143,7 @@ FROM cur GROUP BY 1, 2
 
 def hourly_demand_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rentals by working day and hour; registered riders' share."""
-    cur = common.current(spark, base_dir)
+    cur = common.current(spark, base_dir, ["workingday", "count", "casual", "registered"])
     both = F.col("casual").isNotNull() & F.col("registered").isNotNull()
     reg = F.sum(F.when(both, F.col("registered")))
     tot = F.sum(F.when(both, F.col("casual") + F.col("registered")))
@@ -176,7 +177,7 @@ def _tidy_city(c: str):
 
 def system_monthly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rentals per system and month, with the system's name and tidied city."""
-    cur = common.current(spark, base_dir)
+    cur = common.current(spark, base_dir, ["system_id", "count"])
     per = (cur.withColumn("month", cal.month_start("datetime"))
            .groupBy("system_id", "month").agg(
                F.countDistinct("station_id").alias("stations"),
@@ -203,7 +204,7 @@ FROM per LEFT JOIN systems s USING (system_id)
 
 def station_capacity_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station: hours, mean and peak rentals, peak per dock, busy hours."""
-    hist = explore.histogram(common.current(spark, base_dir), ["station_id"], "count")
+    hist = explore.histogram(common.current(spark, base_dir, ["count"]), ["station_id"], "count")
     stations = tables.load(spark, base_dir, tables.STATIONS).select(
         "station_id", "system_id", "capacity")
     v, n, cap = F.col("count"), F.col("freq"), F.col("capacity")
@@ -232,7 +233,7 @@ GROUP BY s.station_id, s.system_id, s.capacity
 def holiday_effect_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours, mean, median and zero hours per season, holiday and working day."""
     keys = ["season", "holiday", "workingday"]
-    hist = explore.histogram(common.current(spark, base_dir), keys, "count")
+    hist = explore.histogram(common.current(spark, base_dir, keys + ["count"]), keys, "count")
     med = explore.exact_quantiles(hist, keys, "count", [0.5])
     stats = hist.groupBy(*keys).agg(
         (F.sum(F.col("count") * F.col("freq")) / F.sum("freq")).alias("mean_count"),
@@ -256,7 +257,8 @@ def count_smooth_trend(spark: SparkSession, base_dir: str, points: int = 80) ->
     each a penalised cubic spline with its penalty chosen by generalised
     cross-validation, evaluated at ``points`` evenly spaced values.  Time is
     measured in seconds since 1970-01-01 (``x``), also given as text."""
-    cur = common.current(spark, base_dir).select("temp", "datetime", "count").cache()
+    cur = (common.current(spark, base_dir, ["temp", "count"])
+           .select("temp", "datetime", "count").cache())
     try:
         curves = {
             "temp": smooth.fit_smooth(cur, F.col("temp"), F.col("count"), points),
@@ -284,7 +286,7 @@ def approx_station_count_quantiles(spark: SparkSession, base_dir: str,
                                    accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of hourly rentals per station from a
     mergeable quantile sketch (rank error about 1/accuracy of the rows)."""
-    cur = common.current(spark, base_dir)
+    cur = common.current(spark, base_dir, ["count"])
     q = F.percentile_approx("count", [0.5, 0.9, 0.99], accuracy)
     return (cur.groupBy("station_id")
             .agg(F.count(F.lit(1)).alias("hours"), q.alias("_q"))
@@ -343,7 +345,7 @@ FROM hourly_rentals
 
 def category_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered level list of each categorical predictor with its row count."""
-    cur = common.current(spark, base_dir)
+    cur = common.current(spark, base_dir, ["season", "holiday", "workingday", "weather"])
     cols = {
         "season": F.col("season"), "holiday": F.col("holiday"),
         "workingday": F.col("workingday"), "weather": F.col("weather"),
@@ -378,7 +380,7 @@ FROM (SELECT column_name, level, count(*) AS count FROM stacked
 def kfold_assignment(spark: SparkSession, base_dir: str,
                      folds: tuple[int, ...] = (5, 10), seed: int = 50) -> DataFrame:
     """Fold of every current record for each v, hashed from the seed and rec_id."""
-    cur = common.current(spark, base_dir).select("rec_id")
+    cur = common.current(spark, base_dir, ["rec_id"]).select("rec_id")
     vs = F.explode(F.array(*[F.lit(v) for v in folds])).alias("v")
     rows = cur.select("rec_id", vs)
     per_v = F.when(F.lit(False), F.lit(0))
