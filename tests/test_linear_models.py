@@ -139,3 +139,37 @@ def test_resample_metrics_cover_every_row(spark, medium_dir):
     oof = lm.ols_out_of_fold_predictions(spark, medium_dir).toPandas()
     assert m["rows"].sum() == len(oof)
     assert (m["rmse"] >= m["mae"]).all()
+
+
+def test_per_station_forecast_matches_station_lstsq(spark, medium_dir, current):
+    got = lm.per_station_log_ols_forecast(spark, medium_dir).toPandas().set_index("request_id")
+    req = duck_for(medium_dir).execute(
+        "SELECT DISTINCT ON (request_id) * FROM hourly_requests").df()
+    req["datetime"] = pd.to_datetime(req["datetime"])
+    req["hour"] = req["datetime"].dt.hour
+    req["weather3"] = req["weather"].where(req["weather"] != 4, 3)
+    train = _complete(current[current["count"] > 0])
+    checked = 0
+    for sid, part in train.groupby("station_id"):
+        cols = {}
+        levels = {}
+        for name, col in (("workingday", "workingday"), ("weather", "weather3"), ("hour", "hour")):
+            lv = sorted(part[col].unique())
+            levels[col] = set(lv)
+            for v in lv[1:]:
+                cols[f"{name}_{v}"] = (col, v)
+        def design(df):
+            x = [np.ones(len(df))] + [(df[c] == v).astype(float).to_numpy() for c, v in cols.values()]
+            x += [df[m].to_numpy(float) for m in ("temp", "humidity", "windspeed")]
+            return np.column_stack(x)
+        beta, *_ = np.linalg.lstsq(design(part), np.log(part["count"].to_numpy(float)), rcond=None)
+        r = req[req["station_id"] == sid].dropna(subset=["weather", "temp", "humidity", "windspeed"])
+        known = r["workingday"].isin(levels["workingday"]) & r["weather3"].isin(levels["weather3"]) \
+            & r["hour"].isin(levels["hour"])
+        r = r[known]
+        want = np.exp(design(r) @ beta)
+        have = got.loc[r["request_id"], "count"].to_numpy()
+        assert np.allclose(have, want, rtol=1e-6)
+        checked += len(r)
+    assert checked > 0
+    assert got["count"].notna().sum() == checked
