@@ -173,3 +173,39 @@ def test_per_station_forecast_matches_station_lstsq(spark, medium_dir, current):
         checked += len(r)
     assert checked > 0
     assert got["count"].notna().sum() == checked
+
+
+def test_component_forecast_matches_lstsq(spark, medium_dir, current):
+    got = lm.component_ols_forecast(spark, medium_dir).toPandas().set_index("request_id")
+    train = _complete(current.dropna(subset=["casual", "registered"])).reset_index(drop=True)
+    train["year"] = train["datetime"].dt.year
+    train["working_hour"] = train["workingday"] * train["hour"]
+
+    def design(df, ref):
+        cols = [np.ones(len(df))]
+        for c in ("season", "workingday", "weather3", "year", "weekday", "hour"):
+            for v in sorted(ref[c].unique())[1:]:
+                cols.append((df[c] == v).astype(float).to_numpy())
+        cols += [df[m].to_numpy(float) for m in ("atemp", "humidity", "windspeed", "working_hour")]
+        return np.column_stack(cols)
+
+    req = duck_for(medium_dir).execute(
+        "SELECT DISTINCT ON (request_id) * FROM hourly_requests").df()
+    req["datetime"] = pd.to_datetime(req["datetime"])
+    req["hour"] = req["datetime"].dt.hour
+    req["weekday"] = (req["datetime"].dt.dayofweek + 1) % 7 + 1
+    req["weather3"] = req["weather"].where(req["weather"] != 4, 3)
+    req["year"] = req["datetime"].dt.year
+    req["working_hour"] = req["workingday"] * req["hour"]
+    req = req.dropna(subset=["weather", "atemp", "humidity", "windspeed"])
+    for c in ("season", "workingday", "weather3", "year", "weekday", "hour"):
+        req = req[req[c].isin(set(train[c]))]
+    x, xr = design(train, train), design(req, train)
+    total = np.zeros(len(req))
+    for comp in ("casual", "registered"):
+        beta, *_ = np.linalg.lstsq(x, np.log(train[comp].to_numpy(float) + 1e-4), rcond=None)
+        part = np.maximum(np.exp(xr @ beta) - 1e-4, 0.0)
+        assert np.allclose(got.loc[req["request_id"], f"{comp}_pred"].to_numpy(), part,
+                           rtol=1e-6, atol=1e-9)
+        total += part
+    assert np.allclose(got.loc[req["request_id"], "count"].to_numpy(), total, rtol=1e-6, atol=1e-9)
