@@ -88,28 +88,29 @@ def calendar_ols_residual_profile(spark: SparkSession, base_dir: str) -> DataFra
 def poisson_fit(train: DataFrame, fitted: FittedRecipe, y: str = "count",
                 max_iter: int = 50, tol: float = 1e-10) -> linear.LinearFit:
     """Poisson log-link maximum likelihood by iteratively reweighted least
-    squares; each iteration is one weighted Gram pass and one deviance pass.
-    Aliased terms are fixed from the unweighted design."""
+    squares; each iteration is one weighted Gram pass.  Iteration stops when
+    no coefficient moves by more than ``tol`` relative to its size.  Aliased
+    terms are fixed from the unweighted design."""
     names, cols = _columns(fitted)
     shift = gram.centres(train, cols)
     yv = F.col(y).cast("double")
     st0 = gram.collect_grams(train, cols, yv, shift=shift)[0]
     aliased = linear.alias_pattern(linear.centred(st0)[2])
     eta = F.ln(yv + F.lit(0.1))
-    dev_old = None
     fit = None
     for _ in range(max_iter):
         mu = F.exp(eta)
         z = eta + (yv - mu) / mu
         stats = gram.collect_grams(train, cols, z, weight=mu, shift=shift)[0]
-        fit = linear.ols(stats, names, np.asarray(shift), aliased=aliased)
+        new = linear.ols(stats, names, np.asarray(shift), aliased=aliased)
+        if fit is not None:
+            old_v = np.append(fit.coef, fit.intercept)
+            new_v = np.append(new.coef, new.intercept)
+            if np.all(np.abs(new_v - old_v) <= tol * (np.abs(new_v) + 1e-3)):
+                fit = new
+                break
+        fit = new
         eta = fit.predict(cols)
-        mu = F.exp(eta)
-        unit = F.when(yv > 0, yv * F.ln(yv / mu)).otherwise(F.lit(0.0)) - (yv - mu)
-        dev = float(train.agg(F.sum(unit)).collect()[0][0]) * 2.0
-        if dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol:
-            break
-        dev_old = dev
     return fit
 
 
