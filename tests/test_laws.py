@@ -102,3 +102,16 @@ def test_feed_parser_on_made_up_lines(spark):
     assert len(rec) == 2
     assert rec[0]["datetime"] == dt.datetime(2024, 3, 1, 8)
     assert rec[0]["station_id"] == 11 and rec[0]["atemp"] is None and rec[0]["temp"] == 3.5
+
+
+def test_upsert_in_place_twice_equals_merge(spark, medium_dir):
+    import tempfile
+    import os
+    target = os.path.join(tempfile.mkdtemp(prefix="velocast-hist-"), "history")
+    key = ["station_id", "datetime"]
+    want = feeds.merged_history(spark, medium_dir).toPandas().sort_values(key).reset_index(drop=True)
+    for _ in range(2):
+        got = feeds.rental_history_upsert(spark, medium_dir, history_dir=target).toPandas()
+        got = got.sort_values(key).reset_index(drop=True)
+        assert len(got) == len(want)
+        pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)

@@ -40,12 +40,23 @@ def merged_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rental_history_upsert(spark: SparkSession, base_dir: str,
-                          output: str | None = None) -> DataFrame:
-    """Rental history after merging the valid uploads; idempotent."""
-    out = merged_history(spark, base_dir)
-    if output:
-        out.write.mode("overwrite").parquet(output)
-    return out
+                          history_dir: str | None = None,
+                          quarantine_dir: str | None = None) -> DataFrame:
+    """Rental history after merging the valid uploads; idempotent.
+
+    Without ``history_dir`` the merged history is returned as a DataFrame.
+    With it, the history table there (started from the rental records if it
+    does not exist) is updated in place, month partitions at a time, and
+    invalid lines are first written to ``quarantine_dir`` when given."""
+    if history_dir is None:
+        return merged_history(spark, base_dir)
+    from velocast.streaming import feed_upsert
+    feed_upsert.initialise(tables.load(spark, base_dir, tables.RENTALS), history_dir)
+    validated = _validated(spark, base_dir)
+    if quarantine_dir:
+        feed.quarantined(validated).write.mode("overwrite").parquet(quarantine_dir)
+    feed_upsert.merge_records(feed.valid_records(validated, with_system=True), history_dir)
+    return spark.read.parquet(history_dir).drop(feed_upsert.MONTH).select(*history.HISTORY_COLUMNS)
 
 
 def feed_upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,15 +48,22 @@ def initialise(rentals: DataFrame, history_dir: str) -> None:
 
 def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
                 quarantine_dir: str, batch_id: int) -> None:
-    spark = lines.sparkSession
     validated = materialize(feed.validate(lines, stations))
     sinks.write_batch(feed.quarantined(validated), quarantine_dir, batch_id)
-    records = _with_month(feed.valid_records(validated, with_system=True))
+    merge_records(feed.valid_records(validated, with_system=True), history_dir)
+
+
+def merge_records(records: DataFrame, history_dir: str) -> None:
+    """Merge valid upload records into the history table in place, rewriting
+    only the months they touch; merging the same records again changes
+    nothing."""
+    spark = records.sparkSession
+    records = _with_month(records)
     months = records.select(MONTH).distinct()
     if months.isEmpty():
         return
     current = spark.read.parquet(history_dir).join(F.broadcast(months), MONTH, "left_semi")
-    cands = current.drop(MONTH).unionByName(history.feed_candidates(records))
+    cands = current.drop(MONTH).unionByName(history.feed_candidates(records.drop(MONTH)))
     merged = materialize(_with_month(history.merge_latest(cands)))
     _write_months(merged, history_dir)
 
