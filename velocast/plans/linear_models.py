@@ -86,16 +86,21 @@ def calendar_ols_residual_profile(spark: SparkSession, base_dir: str) -> DataFra
 # -------------------------------------------------------------- Poisson
 
 def poisson_fit(train: DataFrame, fitted: FittedRecipe, y: str = "count",
-                max_iter: int = 50, tol: float = 1e-10) -> linear.LinearFit:
+                max_iter: int = 50, tol: float = 1e-9) -> linear.LinearFit:
     """Poisson log-link maximum likelihood by iteratively reweighted least
     squares; each iteration is one weighted Gram pass.  Iteration stops when
-    no coefficient moves by more than ``tol`` relative to its size.  Aliased
-    terms are fixed from the unweighted design."""
+    no term's contribution to the linear predictor (coefficient change times
+    the term's spread) moves by more than ``tol``.  Aliased terms are fixed
+    from the unweighted design."""
     names, cols = _columns(fitted)
     shift = gram.centres(train, cols)
     yv = F.col(y).cast("double")
     st0 = gram.collect_grams(train, cols, yv, shift=shift)[0]
-    aliased = linear.alias_pattern(linear.centred(st0)[2])
+    _, _, cxx0, _, _ = linear.centred(st0)
+    aliased = linear.alias_pattern(cxx0)
+    # Spread of each term, so that a coefficient change is judged by how much
+    # it moves the linear predictor.
+    spread = np.sqrt(np.clip(np.diag(cxx0), 0.0, None) / max(st0.n, 1.0))
     eta = F.ln(yv + F.lit(0.1))
     fit = None
     for _ in range(max_iter):
@@ -104,9 +109,8 @@ def poisson_fit(train: DataFrame, fitted: FittedRecipe, y: str = "count",
         stats = gram.collect_grams(train, cols, z, weight=mu, shift=shift)[0]
         new = linear.ols(stats, names, np.asarray(shift), aliased=aliased)
         if fit is not None:
-            old_v = np.append(fit.coef, fit.intercept)
-            new_v = np.append(new.coef, new.intercept)
-            if np.all(np.abs(new_v - old_v) <= tol * (np.abs(new_v) + 1e-3)):
+            moved = np.abs(np.where(aliased, 0.0, new.coef - fit.coef)) * spread
+            if np.max(moved, initial=0.0) <= tol and abs(new.base - fit.base) <= tol:
                 fit = new
                 break
         fit = new
