@@ -509,3 +509,46 @@ def penalty_path_cv(spark: SparkSession, base_dir: str,
     schema = ("mixture double, position int, penalty double, folds int, mean_mse double, "
               "std_err double, nonzero int, is_min boolean, is_1se boolean")
     return spark.createDataFrame(out, schema)
+
+
+# ------------------------------------------------------ DuckDB statements
+
+def _dense_terms_sql() -> list[tuple[str, str]]:
+    """(term, DuckDB expression) of the 40 dense terms, in order: indicators of
+    every level above the lowest, then the four measures.  DuckDB numbers
+    weekdays from 0 (Sunday), so 1 is added."""
+    w3 = "(CASE WHEN weather = 4 THEN 3 ELSE weather END)"
+    terms = [(f"season_{k}", f"(season = {k})::DOUBLE") for k in range(2, 5)]
+    terms += [("holiday_1", "(holiday = 1)::DOUBLE"), ("workingday_1", "(workingday = 1)::DOUBLE")]
+    terms += [(f"weather_{k}", f"({w3} = {k})::DOUBLE") for k in (2, 3)]
+    terms += [(f"weekday_{k}", f"(dayofweek(datetime) + 1 = {k})::DOUBLE") for k in range(2, 8)]
+    terms += [(f"hour_{k}", f"(hour(datetime) = {k})::DOUBLE") for k in range(1, 24)]
+    terms += [(m, f"CAST({m} AS DOUBLE)") for m in ("temp", "atemp", "humidity", "windspeed")]
+    return terms
+
+
+_DENSE_TRAIN_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, datetime
+                                 ORDER BY loaded_at DESC, rec_id DESC) AS rn
+    FROM hourly_rentals) WHERE rn = 1),
+train AS (SELECT * FROM cur WHERE "count" > 0 AND weather IS NOT NULL AND temp IS NOT NULL
+          AND atemp IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL)
+"""
+
+NORMALIZATION_STATS_SQL = _DENSE_TRAIN_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS term, {i + 1} AS position, avg({expr}) AS mean, "
+    f"coalesce(stddev_samp({expr}), 0.0) AS sd, count(*) AS rows FROM train"
+    for i, (name, expr) in enumerate(_dense_terms_sql()))
+
+DENSE_DESIGN_MATRIX_SQL = (
+    _DENSE_TRAIN_SQL
+    + ", stats AS (SELECT "
+    + ", ".join(f"avg({e}) AS m{i}, coalesce(stddev_samp({e}), 0.0) AS s{i}"
+                for i, (_, e) in enumerate(_dense_terms_sql()))
+    + " FROM train),\nreq AS (SELECT DISTINCT ON (request_id) * FROM hourly_requests)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT request_id, '{name}' AS term, CASE WHEN s{i} > 0 THEN ({e} - m{i}) / s{i} "
+        f"WHEN {e} IS NOT NULL THEN 0.0 END AS value FROM req, stats"
+        for i, (name, e) in enumerate(_dense_terms_sql())))
