@@ -209,3 +209,79 @@ def test_component_forecast_matches_lstsq(spark, medium_dir, current):
                            rtol=1e-6, atol=1e-9)
         total += part
     assert np.allclose(got.loc[req["request_id"], "count"].to_numpy(), total, rtol=1e-6, atol=1e-9)
+
+
+def _requests(medium_dir):
+    req = duck_for(medium_dir).execute(
+        "SELECT DISTINCT ON (request_id) * FROM hourly_requests").df()
+    req["datetime"] = pd.to_datetime(req["datetime"])
+    req["hour"] = req["datetime"].dt.hour
+    req["weekday"] = (req["datetime"].dt.dayofweek + 1) % 7 + 1
+    req["weather3"] = req["weather"].where(req["weather"] != 4, 3)
+    req["trend_seconds"] = (req["datetime"] - pd.Timestamp("1970-01-01")).dt.total_seconds()
+    return req
+
+
+def _forecast_check(got, train, req, design_fn, y, cats, inverse):
+    x = design_fn(train)
+    xs_mean, xs_sd = x.mean(), x.std().replace(0, 1)
+    a = np.column_stack([np.ones(len(x)), ((x - xs_mean) / xs_sd).to_numpy()])
+    beta, *_ = np.linalg.lstsq(a, y, rcond=None)
+    ok = req.dropna(subset=["weather"] + MEASURES)
+    for c in cats:
+        ok = ok[ok[c].isin(set(train[c]))]
+    xr = design_fn(ok)[x.columns]
+    ar = np.column_stack([np.ones(len(ok)), ((xr - xs_mean) / xs_sd).to_numpy()])
+    want = inverse(ar @ beta)
+    have = got.loc[ok["request_id"], "count"].to_numpy()
+    assert np.allclose(have, want, rtol=1e-6, atol=1e-8)
+    assert got["count"].notna().sum() == len(ok)
+
+
+def test_raw_ols_forecast_matches_lstsq(spark, medium_dir, current):
+    from velocast.plans import linear_forecasts
+    got = linear_forecasts.raw_ols_forecast(spark, medium_dir).toPandas().set_index("request_id")
+    train = _complete(current).reset_index(drop=True)
+    req = _requests(medium_dir)
+    ref = train
+
+    def design(df):
+        cols = {"trend_seconds": df["trend_seconds"].to_numpy(float)}
+        for name, col in (("season", "season"), ("holiday", "holiday"),
+                          ("workingday", "workingday"), ("weather", "weather")):
+            for v in sorted(ref[col].unique())[1:]:
+                cols[f"{name}_{v}"] = (df[col] == v).astype(float).to_numpy()
+        for m in MEASURES:
+            cols[m] = df[m].to_numpy(float)
+        for v in sorted(ref["weekday"].unique())[1:]:
+            cols[f"weekday_{v}"] = (df["weekday"] == v).astype(float).to_numpy()
+        return pd.DataFrame(cols)
+
+    _forecast_check(got, train, req, design, train["count"].to_numpy(float),
+                    ["season", "holiday", "workingday", "weather", "weekday"],
+                    lambda v: np.maximum(v, 0.0))
+
+
+def test_calendar_log_forecast_matches_lstsq(spark, medium_dir, current):
+    from velocast.plans import linear_forecasts
+    got = linear_forecasts.calendar_log_ols_forecast(spark, medium_dir).toPandas()
+    got = got.set_index("request_id")
+    train = _complete(current[current["count"] > 0]).reset_index(drop=True)
+    req = _requests(medium_dir)
+    ref = train
+
+    def design(df):
+        cols = {"trend_seconds": df["trend_seconds"].to_numpy(float)}
+        for name, col in (("season", "season"), ("holiday", "holiday"),
+                          ("workingday", "workingday"), ("weather", "weather3")):
+            for v in sorted(ref[col].unique())[1:]:
+                cols[f"{name}_{v}"] = (df[col] == v).astype(float).to_numpy()
+        for m in MEASURES:
+            cols[m] = df[m].to_numpy(float)
+        for name in ("weekday", "hour"):
+            for v in sorted(ref[name].unique())[1:]:
+                cols[f"{name}_{v}"] = (df[name] == v).astype(float).to_numpy()
+        return pd.DataFrame(cols)
+
+    _forecast_check(got, train, req, design, np.log(train["count"].to_numpy(float)),
+                    ["season", "holiday", "workingday", "weather3", "weekday", "hour"], np.exp)
