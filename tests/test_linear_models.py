@@ -285,3 +285,10 @@ def test_calendar_log_forecast_matches_lstsq(spark, medium_dir, current):
 
     _forecast_check(got, train, req, design, np.log(train["count"].to_numpy(float)),
                     ["season", "holiday", "workingday", "weather3", "weekday", "hour"], np.exp)
+
+
+def test_day_backtest_beats_training_mean(spark, medium_dir):
+    out = lm.calendar_ols_day_backtest(spark, medium_dir).toPandas().set_index("period")
+    assert out.loc["all", "rmse"] < out.loc["all", "baseline_rmse"]
+    assert out.loc["all", "rows"] == out.drop(index="all")["rows"].sum()
+    assert (out["rmse"] >= out["mae"]).all()

@@ -552,3 +552,41 @@ DENSE_DESIGN_MATRIX_SQL = (
         f"SELECT request_id, '{name}' AS term, CASE WHEN s{i} > 0 THEN ({e} - m{i}) / s{i} "
         f"WHEN {e} IS NOT NULL THEN 0.0 END AS value FROM req, stats"
         for i, (name, e) in enumerate(_dense_terms_sql())))
+
+
+# --------------------------------------------------------------- backtest
+
+BACKTEST_LAST_TRAIN_DAY = 14
+
+
+def calendar_ols_day_backtest(spark: SparkSession, base_dir: str,
+                              last_train_day: int = BACKTEST_LAST_TRAIN_DAY) -> DataFrame:
+    """Out-of-time check of the calendar log model: fit on days 1 to
+    ``last_train_day`` of each month, score the later labelled days, and
+    compare with always predicting the training mean of ln(count).
+
+    One row per scored period (``all`` and each season): rows, unscored rows
+    (a level unseen in the training days), rmse, mae, rsq and the baseline
+    rmse, all on the log scale."""
+    recipe = recipes.calendar()
+    rows = _log_train(spark, base_dir, recipe)
+    day = F.dayofmonth("datetime")
+    train = rows.where(day <= last_train_day)
+    test = rows.where(day > last_train_day)
+    fitted = recipe.fit(train)
+    fit = common.fit_linear(train, fitted, targets.log_target("count"))[0]
+    _, cols = _columns(fitted)
+    mean_log = float(train.agg(F.avg(targets.log_target("count"))).first()[0])
+    scored = test.select(
+        F.col("season").cast("string").alias("season"),
+        targets.log_target("count").alias("label"),
+        F.when(fitted.known(), fit.predict(cols)).alias("prediction"))
+    base_err = F.col("label") - F.lit(mean_log)
+    aggs = [F.count(F.lit(1)).alias("_all"), *regression_metric_aggs("label", "prediction"),
+            F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse")]
+    per_season = scored.groupBy(F.concat(F.lit("season_"), F.col("season")).alias("period")).agg(*aggs)
+    overall = scored.agg(*aggs).select(F.lit("all").alias("period"), "*")
+    out = overall.unionByName(per_season)
+    return out.select("period", F.col("_all").alias("rows"),
+                      (F.col("_all") - F.col("rows")).alias("unscored"),
+                      "rmse", "mae", "rsq", "baseline_rmse")
