@@ -156,7 +156,8 @@ def component_ols_forecast(spark: SparkSession, base_dir: str,
     req = common.requests(spark, base_dir)
 
     def part(c: str) -> Column:
-        back = targets.inverse_target(common.score(req, fitted, fits[c]), targets.COMPONENT_OFFSET)
+        back = targets.inverse_target(common.score(req, fitted, fits[c]),
+                                      targets.COMPONENT_OFFSET)
         return targets.clamp_zero(back)
 
     out = req.select("request_id", cal.format_time("datetime").alias("datetime"),
@@ -584,7 +585,8 @@ def calendar_ols_day_backtest(spark: SparkSession, base_dir: str,
     base_err = F.col("label") - F.lit(mean_log)
     aggs = [F.count(F.lit(1)).alias("_all"), *regression_metric_aggs("label", "prediction"),
             F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse")]
-    per_season = scored.groupBy(F.concat(F.lit("season_"), F.col("season")).alias("period")).agg(*aggs)
+    period = F.concat(F.lit("season_"), F.col("season")).alias("period")
+    per_season = scored.groupBy(period).agg(*aggs)
     overall = scored.agg(*aggs).select(F.lit("all").alias("period"), "*")
     out = overall.unionByName(per_season)
     return out.select("period", F.col("_all").alias("rows"),
