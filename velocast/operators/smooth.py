@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from velocast.operators import gram
 
 KNOTS = 20
-PENALTIES = 10.0 ** np.arange(-8.0, 4.01, 0.25)
+PENALTIES = 10.0 ** np.arange(-12.0, 4.01, 0.25)
 
 
 def _basis(u: Column, knots: list[float]) -> list[Column]:
