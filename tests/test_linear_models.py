@@ -292,3 +292,20 @@ def test_day_backtest_beats_training_mean(spark, medium_dir):
     assert out.loc["all", "rmse"] < out.loc["all", "baseline_rmse"]
     assert out.loc["all", "rows"] == out.drop(index="all")["rows"].sum()
     assert (out["rmse"] >= out["mae"]).all()
+
+
+def test_elastic_net_heldout_predictions_match_metrics(spark, medium_dir):
+    import os
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="velocast-heldout-"), "heldout")
+    m = lm.elastic_net_grid_cv_metrics(spark, medium_dir, heldout_output=out).toPandas()
+    held = spark.read.parquet(out).toPandas()
+    assert held.groupby("rec_id")["candidate"].nunique().eq(100).all()
+    err = held["label"] - held["prediction"]
+    keys = [held["penalty"], held["mixture"], held["fold"]]
+    rmse = np.sqrt((err ** 2).groupby(keys).mean())
+    mae = err.abs().groupby(keys).mean()
+    got = m.pivot_table(index=["penalty", "mixture", "fold"], columns="metric", values="estimate")
+    assert np.allclose(got["rmse"].sort_index().to_numpy(), rmse.sort_index().to_numpy(), atol=1e-9)
+    assert np.allclose(got["mae"].sort_index().to_numpy(), mae.sort_index().to_numpy(), atol=1e-9)

@@ -373,7 +373,13 @@ def _grid_metrics(spark: SparkSession, base_dir: str):
     grid_df = spark.createDataFrame([(i, p, m) for i, (p, m) in enumerate(grid)],
                                     "candidate int, penalty double, mixture double")
     wide = metrics.join(F.broadcast(grid_df), "candidate")
-    return recipe, train, fitted, names, cols, shift, fs, grid, wide
+    heldout = (crossval.heldout_candidate_predictions(
+        train.select("*", targets.log_target("count").alias("label")),
+        ["rec_id", "fold", "label"], cols, F.col("fold"), scorers)
+        .select("rec_id", F.col("fold").cast("int").alias("fold"), "label",
+                F.posexplode("_preds").alias("candidate", "prediction"))
+        .join(F.broadcast(grid_df), "candidate"))
+    return recipe, train, fitted, names, cols, shift, fs, grid, wide, heldout
 
 
 def _long(wide: DataFrame, keys: list[str]) -> DataFrame:
@@ -382,10 +388,15 @@ def _long(wide: DataFrame, keys: list[str]) -> DataFrame:
         for m in ("rmse", "mae", "rsq")])).alias("_m")).select(*keys, "_m.metric", "_m.estimate")
 
 
-def elastic_net_grid_cv_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def elastic_net_grid_cv_metrics(spark: SparkSession, base_dir: str,
+                                heldout_output: str | None = None) -> DataFrame:
     """RMSE, MAE and squared correlation of the 100-candidate elastic-net grid
-    on each of ten key-derived folds, feature scaling refitted per fold."""
-    *_, wide = _grid_metrics(spark, base_dir)
+    on each of ten key-derived folds, feature scaling refitted per fold.  With
+    ``heldout_output``, every record's held-out prediction from every
+    candidate is written there too, for stacking."""
+    *_, wide, heldout = _grid_metrics(spark, base_dir)
+    if heldout_output:
+        heldout.write.mode("overwrite").parquet(heldout_output)
     return _long(wide, ["penalty", "mixture", "fold"])
 
 
@@ -393,7 +404,7 @@ def tuned_elastic_net_forecast(spark: SparkSession, base_dir: str,
                                output: str | None = None,
                                tuning_output: str | None = None) -> DataFrame:
     """Pick penalty and mixture by ten-fold RMSE, refit on all rows, forecast."""
-    recipe, train, fitted, names, cols, shift, fs, grid, wide = _grid_metrics(spark, base_dir)
+    recipe, train, fitted, names, cols, shift, fs, grid, wide, _ = _grid_metrics(spark, base_dir)
     tuning = materialize(_long(wide, ["candidate", "penalty", "mixture", "fold"]))
     if tuning_output:
         tuning.write.mode("overwrite").parquet(tuning_output)
