@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from velocast.session import checkpoint_dir
 
 #: Texts handed to a function together hold about this many characters.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 200_000
 
 
 def text_slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:

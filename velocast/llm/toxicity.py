@@ -46,7 +46,7 @@ WORD_PURITY, BEGINNING_PURITY = 0.85, 0.97
 #: Terms that may seem telling by chance alone, among all that are tested.
 CHANCE_FINDS = 0.1
 #: Lengths of word beginnings that are tried besides whole words.
-BEGINNINGS = (4, 5, 6, 7)
+BEGINNINGS = (4, 5, 6)
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
