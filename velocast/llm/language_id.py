@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 #: Character n-gram sizes, tried in this order for unseen words. Size 0 stands for whole words.
 GRAM_SIZES = (5, 4, 3, 2, 1)
 #: Documents that a model is fitted on, and the most frequent terms it keeps per language and size.
-SAMPLE_ROWS, TERMS_KEPT = 12_000, 20_000
+SAMPLE_ROWS, TERMS_KEPT = 3000, 20_000
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 WORD = re.compile(r"[^\W\d_]+")

@@ -39,7 +39,7 @@ NEGATION_REACH, REPORT_REACH, TARGET_REACH = 3, 8, 4
 PRIOR = {"insult": 0.7, "aimed insult": 0.9, "aimed threat": 0.9, "negated": 0.2, "reported": 0.3}
 PRIOR_DOCUMENTS = 2
 #: Labelled documents that the lexicon and weights are fitted on.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 6000
 #: Least share of toxic documents among those with a learned word, and among
 #: those with a learned beginning, which must also hold for words not seen yet.
 WORD_PURITY, BEGINNING_PURITY = 0.85, 0.97
