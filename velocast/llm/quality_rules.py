@@ -27,7 +27,7 @@ def rules(text: str = "text") -> dict[str, Column]:
     return {
         "symbols": F.col("n_symbols") > 0.1 * words,
         "repeated lines": F.col("n_dup_lines") > 0.4 * F.size(F.split(text, "\n")),
-        "word length": ~(F.col("word_chars") / words).between(2.5, 12),
+        "word length": ~F.col("word_chars").between(2.5 * words, 12 * words),
         "few letters": F.length(F.regexp_replace(text, r"[^\p{L}]", "")) < 0.6 * F.col("word_chars"),
         "few different words": F.size(F.array_distinct(F.split(F.lower(text), r"\s+"))) < 0.1 * words,
     }

@@ -47,8 +47,8 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     words. A text with fewer words has its whole sequence as one shingle."""
     hashes, counts = word_hashes(texts)
     factors = powers(WORD_BASE, width)
-    long = sum((hashes[i:len(hashes) - width + 1 + i] * factors[i] for i in range(width)),
-               np.zeros(max(0, len(hashes) - width + 1), U64))
+    count = max(0, len(hashes) - width + 1)
+    long = sum((hashes[i:i + count] * factors[i] for i in range(width)), np.zeros(count, U64))
     long = mix(long + U64(width))
     out, begin = [], 0
     for n in counts.tolist():
