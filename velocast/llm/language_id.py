@@ -8,7 +8,7 @@ which any is known. A text's score is the mean over its words.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -19,9 +19,9 @@ from velocast.llm.batches import hashed_share, map_texts
 
 UNDETERMINED = "und"
 #: Character n-gram sizes, tried in this order for unseen words. Size 0 stands for whole words.
-GRAM_SIZES = (5, 4, 3, 2, 1)
-#: Documents that a model is fitted on, and the most frequent terms it keeps per language and size.
-SAMPLE_ROWS, TERMS_KEPT = 3000, 20_000
+GRAM_SIZES = (4, 3, 2, 1)
+#: Documents that a model is fitted on, and the most frequent words it keeps per language.
+SAMPLE_ROWS, WORDS_KEPT = 3000, 20_000
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 WORD = re.compile(r"[^\W\d_]+")
@@ -32,54 +32,50 @@ def grams(word: str, size: int) -> list[str]:
     return [padded[i:i + size] for i in range(len(padded) - size + 1)]
 
 
-def count_terms(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Occurrences (``n``) of words and n-grams per language."""
+def count_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """Occurrences (``n``) of each word per language (``code``)."""
     def start():
         def run(texts, langs):
-            words: dict[str, Counter] = {}
-            for t, code in zip(texts, langs):
-                words.setdefault(code, Counter()).update(WORD.findall((t or "").lower()))
-            terms: Counter = Counter()
-            for code, counts in words.items():
-                for word, n in counts.items():
-                    terms[code, 0, word] += n
-                    for size in GRAM_SIZES:
-                        for gram in grams(word, size):
-                            terms[code, size, gram] += n
-            codes, sizes, names = zip(*terms) if terms else ((), (), ())
-            return [0] * len(terms), codes, sizes, names, list(terms.values())
+            counts: Counter = Counter()
+            for value, code in zip(texts, langs):
+                counts.update((code, word) for word in WORD.findall((value or "").lower()))
+            codes, words = zip(*counts) if counts else ((), ())
+            return [0] * len(counts), codes, words, list(counts.values())
 
         return run
 
-    fields = [T.StructField("code", T.StringType()), T.StructField("size", T.IntegerType()),
-              T.StructField("term", T.StringType()), T.StructField("n", T.LongType())]
+    fields = [T.StructField("code", T.StringType()), T.StructField("word", T.StringType()),
+              T.StructField("n", T.LongType())]
     counted = map_texts(docs, text, fields, start, keep=[], also=(lang,), expand=True)
-    return counted.groupBy("code", "size", "term").agg(F.sum("n").alias("n"))
+    return counted.groupBy("code", "word").agg(F.sum("n").alias("n"))
 
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-        sample_rows: int = SAMPLE_ROWS, terms_kept: int = TERMS_KEPT) -> dict:
+        sample_rows: int = SAMPLE_ROWS, words_kept: int = WORDS_KEPT) -> dict:
     """Learn a model from labelled documents.
 
-    It is fitted on about ``sample_rows`` of them and keeps the ``terms_kept``
-    most frequent terms of each language and size, so its size is bounded. Rows
-    without a label or text are left out.
+    It is fitted on about ``sample_rows`` of them and keeps the ``words_kept``
+    most frequent words of each language, and their n-grams, so its size is
+    bounded. Rows without a label or text are left out.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(doc_id, text, lang)
-    terms = count_terms(hashed_share(labelled, doc_id, sample_rows), text, lang)
-    group = Window.partitionBy("code", "size")
-    kept = (terms.withColumn("total", F.sum("n").over(group))
-            .withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "term")))
-            .where(F.col("place") <= terms_kept)
-            .select("code", "size", "term", (F.log("n") - F.log("total")).alias("weight")).toPandas())
+    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("n"), "word"))
+    kept = (count_words(hashed_share(labelled, doc_id, sample_rows), text, lang).withColumn("place", place)
+            .where(F.col("place") <= words_kept).select("code", "word", "n").toPandas())
     codes = sorted(set(kept["code"]))
-    # A term unknown in a language scores below its rarest known terms.
-    floor = float(kept["weight"].min()) - 1 if len(kept) else 0.0
-    table = kept.pivot(index=["size", "term"], columns="code", values="weight").reindex(columns=codes).fillna(floor)
-    rows: dict[int, dict[str, int]] = {size: {} for size in (0, *GRAM_SIZES)}
-    for i, (size, term) in enumerate(table.index):
-        rows[size][term] = i
-    return {"codes": codes, "rows": rows, "weights": table.to_numpy(np.float32)}
+    weights: list[np.ndarray] = []
+    rows: dict[int, dict[str, int]] = {}
+    for size in (0, *GRAM_SIZES):
+        counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(codes)))
+        for code, word, n in zip(map(codes.index, kept["code"]), kept["word"], kept["n"]):
+            for term in grams(word, size) if size else [word]:
+                counts[term][code] += n
+        table = np.array([*counts.values()]).reshape(-1, len(codes))
+        # A term that a language lacks counts as half an occurrence there.
+        weights.append(np.log(np.maximum(table, 0.5) / np.maximum(table.sum(axis=0), 1)))
+        begin = sum(map(len, rows.values()))
+        rows[size] = {term: begin + i for i, term in enumerate(counts)}
+    return {"codes": codes, "rows": rows, "weights": np.concatenate(weights).astype(np.float32)}
 
 
 class Scorer(dict):
@@ -125,7 +121,7 @@ def predict(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
     first language in alphabetical order.
     """
     codes = model["codes"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by terms_kept
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by words_kept
 
     def start():
         # A worker keeps the broadcast value, and with it the words scored so far.
