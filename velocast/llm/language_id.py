@@ -63,6 +63,8 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     kept = (count_words(hashed_share(labelled, doc_id, sample_rows), text, lang).withColumn("place", place)
             .where(F.col("place") <= words_kept).select("code", "word", "n").toPandas())
     codes = sorted(set(kept["code"]))
+    if not codes:
+        return {"codes": [], "rows": {}, "weights": np.zeros((0, 0))}
     weights: list[np.ndarray] = []
     rows: dict[int, dict[str, int]] = {}
     for size in (0, *GRAM_SIZES):

@@ -17,8 +17,9 @@ import regex
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between other characters always starts a new pre-token.
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
-#: Pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Pre-tokens, and parts between spaces, that a worker remembers before it
+#: starts afresh, and the longest part that it remembers.
+REMEMBERED, LONGEST_PART = 1_000_000, 60
 SEGMENT_CHARS = 1_000_000
 IDS = np.dtype("<u4")
 
@@ -47,26 +48,46 @@ def segments(text: str) -> Iterator[str]:
 class PretokenEncoder:
     """Encodes texts pre-token by pre-token.
 
-    ``encode_new`` maps a list of pre-tokens to their id lists.
+    ``encode_new`` maps a list of pre-tokens to their id lists. Most texts
+    separate words by single spaces. There, the parts between spaces are looked
+    up whole, each with its leading space, which is far faster than the pattern.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
         self.encode_new = encode_new
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.pretokens: dict[str, bytes] = {}
+        self.parts: dict[str, bytes | None] = {}
+
+    def by_pattern(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text, split by the pattern."""
+        split = [self.split(t) for t in texts]
+        if len(self.pretokens) > REMEMBERED:
+            self.pretokens.clear()
+        new = list(set().union(*split).difference(self.pretokens))
+        if new:
+            self.pretokens.update(zip(new, (np.array(ids, IDS).tobytes() for ids in self.encode_new(new))))
+        return [b"".join(map(self.pretokens.__getitem__, words)) for words in split]
+
+    def segment(self, text: str) -> bytes:
+        first, *rest = text.split(" ")
+        if not rest or not first or first[-1].isspace():
+            return self.by_pattern([text])[0]
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        new = list(set(rest).difference(self.parts))
+        self.parts.update(zip(new, self.by_pattern([f" {part}" for part in new])))
+        # Next to other white space, a space may belong to another pre-token.
+        self.parts.update((part, None) for part in new if not part or part[0].isspace() or part[-1].isspace())
+        found = list(map(self.parts.__getitem__, rest))
+        for part in new:
+            if len(part) > LONGEST_PART:
+                del self.parts[part]
+        return self.by_pattern([text])[0] if None in found else self.by_pattern([first])[0] + b"".join(found)
 
     def packed(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        out = []
-        for part in segments(text or ""):
-            words = self.split(part)
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = list(set(words).difference(self.known))
-            if new:
-                self.known.update(zip(new, (np.array(ids, IDS).tobytes() for ids in self.encode_new(new))))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return b"".join(out)
+        return b"".join(map(self.segment, segments(text or "")))
 
 
 @lru_cache(maxsize=2)
