@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from table_checks import duck_for
 from velocast.operators import ensemble
 from velocast.operators.design import drop_columns
 from velocast.plans import linear_forecasts

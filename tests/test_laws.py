@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from table_checks import duck_for
 from velocast.operators import history
 from velocast.plans import exploration as ex
 from velocast.plans import feeds

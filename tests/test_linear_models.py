@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck_for
+from table_checks import duck_for
 from velocast.plans import linear_models as lm
 from velocast.plans.exploration import CURRENT_RENTALS_SQL
 

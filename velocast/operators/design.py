@@ -15,9 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most levels a categorical may have; level lists travel to the driver.
-MAX_LEVELS = 10_000
-
 
 def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` without ``names``; an unknown name is an error, since a typo
@@ -86,16 +83,8 @@ def level_table(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def fit_levels(df: DataFrame, columns: dict[str, Column]) -> dict[str, list[int]]:
     if not columns:
         return {}
-    table = level_table(df, columns).select("column_name", "level").cache()
-    try:
-        n = table.count()
-        if n > MAX_LEVELS * len(columns):
-            raise ValueError(f"categorical columns have {n} levels, above the cap")
-        rows = table.collect()
-    finally:
-        table.unpersist()
     levels: dict[str, list[int]] = {name: [] for name in columns}
-    for r in rows:
+    for r in level_table(df, columns).select("column_name", "level").collect():
         levels[r["column_name"]].append(int(r["level"]))
     return {k: sorted(v) for k, v in levels.items()}
 

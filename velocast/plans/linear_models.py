@@ -91,7 +91,8 @@ def poisson_fit(train: DataFrame, fitted: FittedRecipe, y: str = "count",
     squares; each iteration is one weighted Gram pass.  Iteration stops when
     no term's contribution to the linear predictor (coefficient change times
     the term's spread) moves by more than ``tol``.  Aliased terms are fixed
-    from the unweighted design."""
+    from the unweighted design.  A fit that has not converged after
+    ``max_iter`` passes is an error."""
     names, cols = _columns(fitted)
     shift = gram.centres(train, cols)
     yv = F.col(y).cast("double")
@@ -111,11 +112,10 @@ def poisson_fit(train: DataFrame, fitted: FittedRecipe, y: str = "count",
         if fit is not None:
             moved = np.abs(np.where(aliased, 0.0, new.coef - fit.coef)) * spread
             if np.max(moved, initial=0.0) <= tol and abs(new.base - fit.base) <= tol:
-                fit = new
-                break
+                return new
         fit = new
         eta = fit.predict(cols)
-    return fit
+    raise RuntimeError(f"the Poisson fit has not converged after {max_iter} passes")
 
 
 def _poisson(spark: SparkSession, base_dir: str):

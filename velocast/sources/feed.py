@@ -88,7 +88,7 @@ def _measure_ok(i: int) -> Column:
 def _counts_ok() -> Column:
     c, r, t = _field(10), _field(11), _field(12)
     shaped = c.rlike(_INT) & r.rlike(_INT) & t.rlike(_INT)
-    total = c.try_cast("bigint") + r.try_cast("bigint") == t.try_cast("bigint")
+    total = F.try_add(c.try_cast("bigint"), r.try_cast("bigint")) == t.try_cast("bigint")
     return F.coalesce(shaped & total, F.lit(False))
 
 

@@ -4,9 +4,9 @@ Records are accepted when they arrive at most seven days after their hour.
 State is kept per station and day: for each of its hours the accepted record
 with the latest arrival (ties to the larger record id).  A correction that
 arrives in time replaces the hour's record and the station-day's totals are
-emitted again.  State of a station-day is dropped once the watermark on
-arrival time passes the last moment a record could still be accepted for it,
-so state stays bounded by the stations active in the last eight days.
+emitted again.  Whether a record counts depends on its own times only, not on
+when its file lands, so state is kept for every station-day: at most 24 hours'
+records each.
 
 The output table holds one row per station-day and micro-batch in which it
 changed; the current totals are the latest row of each station-day, summed
@@ -15,7 +15,6 @@ per system and day.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from velocast.streaming import sinks
 
 LATENESS_DAYS = 7
-WATERMARK_DELAY = "1 hour"
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()), T.StructField("day", T.DateType()),
@@ -52,42 +50,28 @@ def accepted(df: DataFrame) -> DataFrame:
 
 def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     station_id, day = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    current: dict[int, tuple[int, int, int]] = {}
-    system_id = None
+    rows = [pdf[["system_id", "hour", "loaded_at", "rec_id", "count"]] for pdf in batches]
     if state.exists:
         system_id, hours, loaded, recs, counts = state.get
-        current = {h: (lo, r, c) for h, lo, r, c in zip(hours, loaded, recs, counts)}
-    for pdf in batches:
-        loaded_ns = pdf["loaded_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-        for h, lo, r, c, s in zip(pdf["hour"].to_numpy(), loaded_ns, pdf["rec_id"].to_numpy(),
-                                  pdf["count"].to_numpy(), pdf["system_id"].to_numpy()):
-            h, lo, r, c = int(h), int(lo), int(r), int(c)
-            system_id = int(s)
-            old = current.get(h)
-            if old is None or (lo, r) > (old[0], old[1]):
-                current[h] = (lo, r, c)
-    hours = sorted(current)
-    state.update((system_id, hours, [current[h][0] for h in hours],
-                  [current[h][1] for h in hours], [current[h][2] for h in hours]))
-    day_date = day if isinstance(day, dt.date) else pd.Timestamp(day).date()
-    last = dt.datetime.combine(day_date, dt.time()) + dt.timedelta(days=LATENESS_DAYS + 1)
-    state.setTimeoutTimestamp(int(last.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
-    yield pd.DataFrame({"station_id": [station_id], "day": [day_date], "system_id": [system_id],
-                        "hours": [len(hours)], "rentals": [sum(current[h][2] for h in hours)]})
+        rows.append(pd.DataFrame({"system_id": system_id, "hour": hours, "loaded_at": pd.to_datetime(loaded),
+                                  "rec_id": recs, "count": counts}))
+    current = (pd.concat(rows).sort_values(["loaded_at", "rec_id"], kind="stable")
+               .drop_duplicates("hour", keep="last").sort_values("hour"))
+    system_id = int(current["system_id"].iloc[-1])
+    loaded_ns = current["loaded_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    state.update((system_id, current["hour"].tolist(), loaded_ns.tolist(), current["rec_id"].tolist(),
+                  current["count"].tolist()))
+    yield pd.DataFrame({"station_id": [station_id], "day": [day], "system_id": [system_id],
+                        "hours": [len(current)], "rentals": [int(current["count"].sum())]})
 
 
 def station_day_updates(records: DataFrame) -> DataFrame:
     """Streaming station-day totals from a stream of rental records."""
     s = accepted(records).select(
         "station_id", "system_id", F.to_date("datetime").alias("day"),
-        F.hour("datetime").alias("hour"), "loaded_at", "rec_id", "count",
-        F.col("loaded_at").cast("timestamp").alias("_arrival"))
-    s = s.withWatermark("_arrival", WATERMARK_DELAY)
+        F.hour("datetime").alias("hour"), "loaded_at", "rec_id", "count")
     return s.groupBy("station_id", "day").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def start(spark: SparkSession, source_dir: str, schema: T.StructType, sink_dir: str,

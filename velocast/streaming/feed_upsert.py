@@ -12,8 +12,6 @@ leaves the history as it was.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,11 +37,16 @@ def _write_months(df: DataFrame, history_dir: str) -> None:
 
 
 def initialise(rentals: DataFrame, history_dir: str) -> None:
-    """Start the history table from the rental records, once."""
-    if os.path.exists(os.path.join(history_dir, "_SUCCESS")):
+    """Start the history table from the rental records, once.  A marker file
+    beside the months, written last, says that this is done."""
+    spark = rentals.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(history_dir, "_initialised")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(marker):
         return
     start = history.merge_latest(history.history_candidates(rentals))
     _write_months(_with_month(start), history_dir)
+    files.create(marker).close()
 
 
 def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
@@ -59,10 +62,11 @@ def merge_records(records: DataFrame, history_dir: str) -> None:
     nothing."""
     spark = records.sparkSession
     records = _with_month(records)
-    months = records.select(MONTH).distinct()
-    if months.isEmpty():
+    months = [r[MONTH] for r in records.select(MONTH).distinct().collect()]
+    if not months:
         return
-    current = spark.read.parquet(history_dir).join(F.broadcast(months), MONTH, "left_semi")
+    # A filter on the partition column, so that other months are not read.
+    current = spark.read.parquet(history_dir).where(F.col(MONTH).isin(months))
     cands = current.drop(MONTH).unionByName(history.feed_candidates(records.drop(MONTH)))
     merged = materialize(_with_month(history.merge_latest(cands)))
     _write_months(merged, history_dir)

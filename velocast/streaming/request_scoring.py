@@ -1,30 +1,23 @@
 """Scoring hours to forecast as they arrive, with a model fitted once.
 
-Repeated deliveries of a request are identical rows, so they share their
-arrival time; deduplication within the watermark on arrival removes them with
-state bounded by the watermark delay.  Each micro-batch's forecasts go to the
+The stream keeps no state and drops no row, however late its file lands.
+Repeated deliveries of a request are identical rows with the same forecast;
+the table of forecasts shows each request once.  Each micro-batch's forecasts go to the
 batch's own folder, so a re-run batch replaces its earlier attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velocast.functions import calendar as cal
 from velocast.streaming import sinks
 
-WATERMARK_DELAY = "1 hour"
-
-
 def scored_stream(requests: DataFrame, prediction: Column) -> DataFrame:
-    s = (requests.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-         .withWatermark("_arrival", WATERMARK_DELAY)
-         .dropDuplicatesWithinWatermark(["request_id"]))
-    return s.select("request_id", cal.format_time("datetime").alias("datetime"),
-                    prediction.cast("double").alias("count"))
+    return requests.select("request_id", cal.format_time("datetime").alias("datetime"),
+                           prediction.cast("double").alias("count"))
 
 
 def start(spark: SparkSession, source_dir: str, schema: T.StructType, prediction: Column,
