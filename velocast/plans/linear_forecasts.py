@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocast.functions import targets
+from velocast.operators.design import drop_columns
+from velocast.operators.history import current_rentals, distinct_by_key
 from velocast.plans import common, recipes
+from velocast.session import materialize
+from velocast.sources import tables
 
 
 def _log_ols_forecast(spark: SparkSession, base_dir: str, recipe, output: str | None):
@@ -39,10 +44,33 @@ def raw_log_ols_forecast(spark: SparkSession, base_dir: str,
 def raw_ols_forecast(spark: SparkSession, base_dir: str,
                      output: str | None = None) -> DataFrame:
     """Least squares of count on the raw predictors, floored at zero."""
+    return _raw_ols(common.current(spark, base_dir), common.requests(spark, base_dir), output)
+
+
+def _raw_ols(current: DataFrame, requests: DataFrame, output: str | None) -> DataFrame:
     recipe = recipes.raw()
-    train = common.prepared(common.complete(common.current(spark, base_dir), recipe))
+    train = materialize(common.complete(current, recipe).select("count", *common.PREDICTOR_INPUTS))
     fitted = recipe.fit(train)
     fit = common.fit_linear(train, fitted, F.col("count").cast("double"))[0]
-    req = common.requests(spark, base_dir)
-    out = common.forecast_table(req, targets.clamp_zero(common.score(req, fitted, fit)))
+    out = common.forecast_table(requests, targets.clamp_zero(common.score(requests, fitted, fit)))
     return common.maybe_write(out, output)
+
+
+# Columns of the CSV files, by type.
+_HOUR = {T.LongType: ["station_id"], T.TimestampNTZType: ["datetime"], T.DoubleType: ["temp", "atemp", "humidity", "windspeed"],
+         T.IntegerType: ["season", "holiday", "workingday", "weather"]}
+REQUEST_FILE = T.StructType([T.StructField(name, kind()) for kind, names in _HOUR.items() for name in names]
+                            + [T.StructField("request_id", T.LongType())])
+RENTAL_FILE = T.StructType([T.StructField(name, kind()) for kind, names in _HOUR.items() for name in names]
+                           + [T.StructField(name, T.LongType()) for name in ("rec_id", "casual", "registered", "count")]
+                           + [T.StructField("loaded_at", T.TimestampNTZType())])
+
+
+def csv_raw_ols_forecast(spark: SparkSession, rentals_csv: str, requests_csv: str,
+                         output: str | None = None) -> DataFrame:
+    """``raw_ols_forecast`` from headed CSV files of labelled and requested
+    hours. Columns are found by name. The parts of the total are dropped first,
+    as a model must not see them."""
+    rentals = drop_columns(tables.read_declared_csv(spark, rentals_csv, RENTAL_FILE), ["casual", "registered"])
+    requests = distinct_by_key(tables.read_declared_csv(spark, requests_csv, REQUEST_FILE), "request_id")
+    return _raw_ols(current_rentals(rentals), requests, output)

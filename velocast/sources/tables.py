@@ -36,6 +36,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.option("inferSchema", "true").csv(path)
 
 
+def read_declared_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA") -> DataFrame:
+    """Headed CSV with the columns of ``schema``, found by name in any order;
+    a missing one is an error."""
+    text = spark.read.option("header", "true").option("nullValue", null_value).csv(path)
+    missing = [f.name for f in schema if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return text.select(*(text[f.name].cast(f.dataType).alias(f.name) for f in schema))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               sort_by: list[str] | None = None) -> None:
     """Headed, comma-delimited output.  By default every partition writes its
