@@ -7,6 +7,7 @@ pre-token once and remembers its packed ids.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -57,33 +58,42 @@ class PretokenEncoder:
         self.encode_new = encode_new
         self.split = regex.compile(PATTERN).findall
         self.pretokens: dict[str, bytes] = {}
-        self.parts: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes | bool] = {}
 
-    def by_pattern(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text, split by the pattern."""
-        split = [self.split(t) for t in texts]
+    def encode_split(self, split: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as lists of pre-tokens."""
         if len(self.pretokens) > REMEMBERED:
             self.pretokens.clear()
         new = list(set().union(*split).difference(self.pretokens))
         if new:
-            self.pretokens.update(zip(new, (np.array(ids, IDS).tobytes() for ids in self.encode_new(new))))
+            self.pretokens.update(zip(new, (array("I", ids).tobytes() for ids in self.encode_new(new))))
         return [b"".join(map(self.pretokens.__getitem__, words)) for words in split]
 
+    def by_pattern(self, text: str) -> bytes:
+        return self.encode_split([self.split(text)])[0]
+
+    def learn(self, parts: list[str]) -> None:
+        """Remember the ids of parts, each with a space before it. Next to other
+        white space, a space may belong to another pre-token: such parts get False."""
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        split = [[f" {p}"] if p.isalpha() else self.split(f" {p}") for p in parts]
+        self.parts.update(zip(parts, self.encode_split(split)))
+        self.parts.update((p, False) for p in parts if not p or p[0].isspace() or p[-1].isspace())
+
     def segment(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if not rest or not first or first[-1].isspace():
-            return self.by_pattern([text])[0]
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        new = list(set(rest).difference(self.parts))
-        self.parts.update(zip(new, self.by_pattern([f" {part}" for part in new])))
-        # Next to other white space, a space may belong to another pre-token.
-        self.parts.update((part, None) for part in new if not part or part[0].isspace() or part[-1].isspace())
-        found = list(map(self.parts.__getitem__, rest))
-        for part in new:
-            if len(part) > LONGEST_PART:
-                del self.parts[part]
-        return self.by_pattern([text])[0] if None in found else self.by_pattern([first])[0] + b"".join(found)
+            return self.by_pattern(text)
+        found = list(map(self.parts.get, rest))
+        if None in found:
+            new = list({part for part, ids in zip(rest, found) if ids is None})
+            self.learn(new)
+            found = [self.parts[part] if ids is None else ids for part, ids in zip(rest, found)]
+            for part in new:
+                if len(part) > LONGEST_PART:
+                    del self.parts[part]
+        return self.by_pattern(text) if False in found else self.by_pattern(first) + b"".join(found)
 
     def packed(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
