@@ -17,6 +17,8 @@ from velocast.session import checkpoint_dir
 
 #: Texts handed to a function together hold about this many characters.
 SLICE_CHARS = 200_000
+#: Up to this many narrow rows (ids, hashes) are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 300_000
 
 
 def text_slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
@@ -82,6 +84,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a written table of narrow rows, marked for a broadcast if it has few."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def id_bucket(id_column: str, buckets: int) -> Column:
     """CRC-32 of the id as text, modulo ``buckets``: a fixed split of documents."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % buckets

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.batches import map_texts, written
+from velocast.llm.batches import broadcast_if_small, map_texts, written
 from velocast.llm.components import connected_components
 from velocast.llm.shingles import mix, powers, shingle_sets
 from velocast.llm.signature_tree import connect
@@ -33,8 +33,6 @@ SHINGLE_WORDS, PERCENT = 5, 75
 BLOCKS, FIRST_BLOCKS = 24, 2
 #: Documents compared in one task come in two lots of about this size at most.
 LOT = 1000
-#: Up to this many rows of an id and a few block keys are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 300_000
 
 
 def block_keys(sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -114,9 +112,7 @@ def gathered(rows: DataFrame) -> DataFrame:
 
 def links(docs: DataFrame, meetings: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` between components that hold similar documents."""
-    meetings = written(meetings, "meetings")
-    if meetings.count() <= BROADCAST_ROWS:
-        meetings = F.broadcast(meetings)
+    meetings = broadcast_if_small(written(meetings, "meetings"))
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(meetings, "doc")
 
     def hash_sets():

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velocast.llm.batches import broadcast_if_small, written
+
 #: Sites from which on a line is boilerplate.
 MIN_SITES = 8
 #: Size of the sketches (2**n registers), and how far from the threshold, as a
@@ -25,14 +27,20 @@ def line_hash(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` hashes that stand on at least ``min_sites`` distinct sites."""
+    """``line`` hashes that stand on at least ``min_sites`` distinct sites.
+
+    These are mostly few. They then go to the lines, so that the occurrences
+    of a very common line stay spread over the tasks that read them.
+    """
     spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
               .where(F.col("n") >= min_sites)  # a line has no more sites than documents
               .select("line", F.hll_sketch_estimate("sketch").alias("sites")))
+    spread = written(spread, "line-spread")
     near = F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(1.0), F.lit(UNCERTAIN * min_sites))
-    exact = (lines.join(spread.where(near).select("line"), "line", "left_semi").distinct()
+    exact = (lines.join(broadcast_if_small(spread.where(near).select("line")), "line", "left_semi").distinct()
              .groupBy("line").agg(F.count("site").alias("sites")))
-    return spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("line")
+    return broadcast_if_small(written(
+        spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("line"), "widespread-lines"))
 
 
 def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
