@@ -252,10 +252,11 @@ def test_toxicity_of_held_out_documents(spark, medium_dir):
 def test_clauses_decide_toxicity(documents):
     """Made-up sentences."""
     texts = ["You are an idiot.", "You are not an idiot.", "She said the idiot left.", "We kill the process.",
-             "They will hurt you, you know, and hurt", "Idiotic is another word", *ODD_TEXTS]
+             "They will hurt you, you know, and hurt", "Idiotic is another word",
+             "They said an idiot left the house. " * 2000, *ODD_TEXTS]
     model = {"insults": {}, "weights": toxicity.PRIOR}
     got = [r.predicted for r in toxicity.score_documents(documents(texts), model).orderBy("doc_id").collect()]
-    assert got[:6] == [1, 0, 0, 0, 1, 0] and not any(got[6:])
+    assert got[:6] == [1, 0, 0, 0, 1, 0] and not any(got[6:])  # reports don't add up with length
     empty = documents([])
     labels = empty.selectExpr("doc_id", "0 AS toxic")
     assert toxicity.fit(empty, labels) == {"insults": {}, "weights": toxicity.PRIOR}

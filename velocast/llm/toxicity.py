@@ -231,18 +231,20 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 def score_documents(docs: DataFrame, model: dict, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    The score is the chance that at least one matched clause is toxic, taking
-    clauses as independent. Texts without such a clause, empty and null ones
+    A mark's weight is the chance that a document with such a clause is toxic.
+    It therefore counts once, by its surest clause, however long the text. The
+    marks combine as if independent. Texts without any, empty and null ones
     have score 0.
     """
     def start():
         grammar = Grammar(model["insults"], model["weights"])
 
         def one(value):
-            clean = 1.0
-            for _, chance in grammar.clauses(value or ""):
-                clean *= 1 - chance
-            return 1 - clean, int(1 - clean >= 0.5)
+            surest: dict[str, float] = {}
+            for mark, chance in grammar.clauses(value or ""):
+                surest[mark] = max(chance, surest.get(mark, 0.0))
+            score = 1 - math.prod(1 - chance for chance in surest.values())
+            return score, int(score >= 0.5)
 
         return lambda texts: zip(*map(one, texts))
 
