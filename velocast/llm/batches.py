@@ -7,7 +7,9 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,23 +17,43 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from velocast.session import checkpoint_dir
 
-#: Texts handed to a function together hold about this many characters.
-SLICE_CHARS = 200_000
+#: Texts handed to a function together hold about this many bytes.
+SLICE_BYTES = 200_000
 #: Up to this many narrow rows (ids, hashes) are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 300_000
 
 
-def text_slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of about ``SLICE_CHARS`` characters, so that the
-    memory of one call does not depend on the size of an Arrow batch."""
-    begin, chars = 0, 0
-    for i, t in enumerate(texts):
-        chars += len(t or "")
-        if chars >= SLICE_CHARS:
-            yield begin, i + 1
-            begin, chars = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+#: What this Python worker keeps for its next tasks, and what earlier ones kept.
+_kept: dict[str, object] = {}
+_former: dict[str, object] = {}
+
+
+def kept_in_worker(key: str, make: Callable[[], object]):
+    """The worker's object of this name, made where there is none. A task that
+    doesn't ask for it again lets go of it, so that memory doesn't pile up."""
+    if key not in _kept:
+        _kept[key] = _former.pop(key) if key in _former else make()
+    return _kept[key]
+
+
+def started(start: Callable[[], Callable]) -> Callable:
+    """``start()`` at the beginning of a task (see ``kept_in_worker``)."""
+    _former.update(_kept)
+    _kept.clear()
+    function = start()
+    _former.clear()
+    return function
+
+
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``SLICE_BYTES`` bytes, so that the memory
+    of one call does not depend on the size of an Arrow batch."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin, done = 0, 0
+    while begin < len(texts):
+        end = min(len(texts), int(np.searchsorted(ends, done + SLICE_BYTES)) + 1)
+        yield begin, end
+        begin, done = end, ends[end - 1]
 
 
 def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
@@ -59,17 +81,17 @@ def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
     n_kept, n_also = len(kept), len(also)
 
     def run(batches):
-        function = start()
+        function = started(start)
         for batch in batches:
-            texts = batch.column(n_kept).to_pylist()
-            extra = [batch.column(n_kept + 1 + i).to_pylist() for i in range(n_also)]
-            for a, b in text_slices(texts):
-                out = list(function(texts[a:b], *(x[a:b] for x in extra)))
+            for a, b in text_slices(batch.column(n_kept)):
                 rows = batch.slice(a, b - a)
-                if expand:
-                    rows = rows.take(pa.array(out.pop(0), pa.int64()))
+                out = list(function(*(rows.column(n_kept + i).to_pylist() for i in range(1 + n_also))))
+                stay = [rows.column(i) for i in range(n_kept)]
+                if expand:  # repeats the kept columns only, never the texts
+                    places = pa.array(out.pop(0), pa.int64())
+                    stay = [column.take(places) for column in stay]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(i) for i in range(n_kept)]
+                    stay
                     + [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(out, types)], names)
 
     return sent.mapInArrow(run, schema).toDF(*kept, *(f.name for f in fields))

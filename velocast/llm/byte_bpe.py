@@ -11,13 +11,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from velocast.llm.batches import map_texts
+from velocast.llm.batches import kept_in_worker, map_texts
 from velocast.llm.pretokens import IDS, PretokenEncoder, byte_characters
 
 
@@ -64,9 +63,12 @@ def serialise_model(pieces: list[bytes]) -> bytes:
     return body + _message(3, _message(1, b"identity") + _number(3, 0) + _number(4, 0) + _number(5, 0))
 
 
-@lru_cache(maxsize=2)
 def model_encoder(model: bytes) -> PretokenEncoder:
-    """One encoder per Python worker, kept between tasks."""
+    """Encoder by a serialised model. Each Python worker keeps it for its next tasks."""
+    return kept_in_worker(f"model encoder {hash(model)}", lambda: _model_encoder(model))
+
+
+def _model_encoder(model: bytes) -> PretokenEncoder:
     import sentencepiece
 
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -8,6 +8,7 @@ which any is known. A text's score is the mean over its words.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.batches import hashed_share, map_texts
+from velocast.llm.batches import hashed_share, kept_in_worker, map_texts
 
 UNDETERMINED = "und"
 #: Character n-gram sizes, tried in this order for unseen words. Size 0 stands for whole words.
@@ -124,11 +125,10 @@ def predict(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
     """
     codes = model["codes"]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by words_kept
+    name = f"language scorer {uuid.uuid4().hex}"
 
     def start():
-        # A worker keeps the broadcast value, and with it the words scored so far.
-        scorer = shared.value.setdefault("scorer", None) or Scorer(shared.value)
-        shared.value["scorer"] = scorer
+        scorer = kept_in_worker(name, lambda: Scorer(shared.value))  # with the words scored so far
 
         def one(value):
             words = WORD.findall((value or "").lower())

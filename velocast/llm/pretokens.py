@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import regex
 
+from velocast.llm.batches import kept_in_worker
+
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between other characters always starts a new pre-token.
@@ -100,10 +101,13 @@ class PretokenEncoder:
         return b"".join(map(self.segment, segments(text or "")))
 
 
-@lru_cache(maxsize=2)
 def json_encoder(definition: str) -> PretokenEncoder:
     """Encoder by a ``tokenizers`` definition; strings of special tokens count
-    as ordinary text. One per Python worker, kept between tasks."""
+    as ordinary text. Each Python worker keeps it for its next tasks."""
+    return kept_in_worker(f"json encoder {hash(definition)}", lambda: _json_encoder(definition))
+
+
+def _json_encoder(definition: str) -> PretokenEncoder:
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(definition).model
