@@ -4,13 +4,14 @@ All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from velocast.functions import targets
 from velocast.operators.design import fit_levels
-from velocast.plans import common, linear_models, recipes, stacking
+from velocast.plans import common, feeds, linear_models, recipes, stacking
 from velocast.sources import feed, tables
 from velocast.streaming import daily_totals, feed_upsert, request_scoring
 
@@ -41,6 +42,23 @@ def test_later_merges_keep_earlier_uploads(spark, small_dir, tmp_path):
     assert sorted(r["count"] for r in added.collect()) == [2, 3]
 
 
+def test_interrupted_rewrite_loses_no_month(spark, small_dir, tmp_path, monkeypatch):
+    """The old months are gone and the new ones not yet there when the merge stops."""
+    folder = tmp_path / "history"
+    feed_upsert.initialise(tables.load(spark, small_dir, tables.RENTALS), str(folder))
+
+    def cut_off(months, _):
+        for r in months.select("month").distinct().collect():
+            shutil.rmtree(folder / f"month={r.month}")
+        raise OSError("cut off")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(feed_upsert, "_write_months", cut_off)
+        feeds.rental_history_upsert(spark, small_dir, str(folder))
+    got, want = feeds.rental_history_upsert(spark, small_dir, str(folder)), feeds.merged_history(spark, small_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_files_that_land_late_are_not_dropped(spark, small_dir, tmp_path):
     rentals, requests = (tables.load(spark, small_dir, t) for t in (tables.RENTALS, tables.REQUESTS))
     for name, table, start in (("rentals", rentals, daily_totals.start),

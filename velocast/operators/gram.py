@@ -21,6 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Matrices that a task holds before it passes on what it has summed so far, so
+# that its memory does not grow with the number of groups.
+HELD_GROUPS = 2000
+
+
 @dataclass
 class GramStats:
     """Weighted sums over rows: n, x, x x^T, x y, y, y^2 (x already shifted)."""
@@ -81,6 +86,12 @@ def _partial_grams(p: int, k: int, shift: np.ndarray):
                     acc[kk] += m
                 else:
                     acc[kk] = m
+            if len(acc) > HELD_GROUPS:
+                yield from packed(acc)
+                acc = {}
+        yield from packed(acc)
+
+    def packed(acc):
         for kk, m in acc.items():
             vals = m[iu]
             cols = [pa.array(np.full(len(vals), v, dtype=np.int64)) for v in kk]

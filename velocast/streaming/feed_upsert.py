@@ -12,6 +12,8 @@ leaves the history as it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,17 +38,49 @@ def _write_months(df: DataFrame, history_dir: str) -> None:
      .partitionBy(MONTH).parquet(history_dir))
 
 
+class _Folder:
+    """A folder of any store that Spark can reach, with empty marker files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self.files = self.path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, marker: str) -> bool:
+        return self.files.exists(self.path_of(self.path, marker))
+
+    def mark(self, marker: str) -> None:
+        self.files.create(self.path_of(self.path, marker)).close()
+
+    def children(self) -> list[str]:
+        if not self.files.exists(self.path_of(self.path)):
+            return []
+        return sorted(s.getPath().toString() for s in self.files.listStatus(self.path_of(self.path)))
+
+
 def initialise(rentals: DataFrame, history_dir: str) -> None:
     """Start the history table from the rental records, once.  A marker file
     beside the months, written last, says that this is done."""
-    spark = rentals.sparkSession
-    marker = spark._jvm.org.apache.hadoop.fs.Path(history_dir, "_initialised")
-    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(marker):
+    folder = _Folder(rentals.sparkSession, history_dir)
+    if folder.has("_initialised"):
         return
     start = history.merge_latest(history.history_candidates(rentals))
     _write_months(_with_month(start), history_dir)
-    files.create(marker).close()
+    folder.mark("_initialised")
+
+
+def _rewrites(history_dir: str) -> str:
+    """Where merged months are kept until they have replaced the old ones."""
+    return f"{history_dir.rstrip('/')}.rewrites"
+
+
+def finish_interrupted(spark: SparkSession, history_dir: str) -> None:
+    """Write months again whose replacement was cut off, from their kept copy."""
+    for path in _Folder(spark, _rewrites(history_dir)).children():
+        folder = _Folder(spark, path)
+        if folder.has("_complete") and not folder.has("_applied"):
+            _write_months(spark.read.parquet(path), history_dir)
+            folder.mark("_applied")
 
 
 def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
@@ -59,8 +93,11 @@ def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
 def merge_records(records: DataFrame, history_dir: str) -> None:
     """Merge valid upload records into the history table in place, rewriting
     only the months they touch; merging the same records again changes
-    nothing."""
+    nothing.  The merged months are first written beside the history, so a
+    crash while they replace the old ones loses nothing: the next merge
+    completes the replacement."""
     spark = records.sparkSession
+    finish_interrupted(spark, history_dir)
     records = _with_month(records)
     months = [r[MONTH] for r in records.select(MONTH).distinct().collect()]
     if not months:
@@ -68,8 +105,11 @@ def merge_records(records: DataFrame, history_dir: str) -> None:
     # A filter on the partition column, so that other months are not read.
     current = spark.read.parquet(history_dir).where(F.col(MONTH).isin(months))
     cands = current.drop(MONTH).unionByName(history.feed_candidates(records.drop(MONTH)))
-    merged = materialize(_with_month(history.merge_latest(cands)))
-    _write_months(merged, history_dir)
+    copy = _Folder(spark, f"{_rewrites(history_dir)}/{uuid.uuid4().hex}")
+    _with_month(history.merge_latest(cands)).write.parquet(copy.path)
+    copy.mark("_complete")
+    _write_months(spark.read.parquet(copy.path), history_dir)
+    copy.files.delete(copy.path_of(copy.path), True)
 
 
 def start(spark: SparkSession, source_dir: str, schema: T.StructType, stations: DataFrame,
