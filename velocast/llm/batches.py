@@ -21,6 +21,8 @@ from velocast.session import checkpoint_dir
 SLICE_BYTES = 200_000
 #: Up to this many narrow rows (ids, hashes) are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 300_000
+#: Bytes of a written row group, which a task holds in memory.
+ROW_GROUP_BYTES = 32 * 2 ** 20
 
 
 #: What this Python worker keeps for its next tasks, and what earlier ones kept.
@@ -42,6 +44,7 @@ def started(start: Callable[[], Callable]) -> Callable:
     _kept.clear()
     function = start()
     _former.clear()
+    pa.default_memory_pool().release_unused()  # of the worker's earlier tasks
     return function
 
 
@@ -102,7 +105,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     checkpoint folder and read again: it survives lost executors, and later
     reads take only the columns they need."""
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

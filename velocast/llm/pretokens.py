@@ -21,7 +21,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 #: Pre-tokens, and parts between spaces, that a worker remembers before it
 #: starts afresh, and the longest part that it remembers.
-REMEMBERED, LONGEST_PART = 1_000_000, 60
+REMEMBERED, LONGEST_PART = 300_000, 60
 SEGMENT_CHARS = 1_000_000
 IDS = np.dtype("<u4")
 
@@ -61,13 +61,15 @@ class PretokenEncoder:
         self.pretokens: dict[str, bytes] = {}
         self.parts: dict[str, bytes | bool] = {}
 
+    def packed_new(self, words: list[str]) -> Iterator[bytes]:
+        return (array("I", ids).tobytes() for ids in self.encode_new(words)) if words else iter(())
+
     def encode_split(self, split: list[list[str]]) -> list[bytes]:
         """Packed ids of texts given as lists of pre-tokens."""
         if len(self.pretokens) > REMEMBERED:
             self.pretokens.clear()
         new = list(set().union(*split).difference(self.pretokens))
-        if new:
-            self.pretokens.update(zip(new, (array("I", ids).tobytes() for ids in self.encode_new(new))))
+        self.pretokens.update(zip(new, self.packed_new(new)))
         return [b"".join(map(self.pretokens.__getitem__, words)) for words in split]
 
     def by_pattern(self, text: str) -> bytes:
@@ -78,9 +80,11 @@ class PretokenEncoder:
         white space, a space may belong to another pre-token: such parts get False."""
         if len(self.parts) > REMEMBERED:
             self.parts.clear()
-        split = [[f" {p}"] if p.isalpha() else self.split(f" {p}") for p in parts]
-        self.parts.update(zip(parts, self.encode_split(split)))
-        self.parts.update((p, False) for p in parts if not p or p[0].isspace() or p[-1].isspace())
+        words = [p for p in parts if p.isalpha()]  # one pre-token each, so one memory is enough
+        self.parts.update(zip(words, self.packed_new([f" {p}" for p in words])))
+        others = [p for p in parts if not p.isalpha()]
+        self.parts.update(zip(others, self.encode_split([self.split(f" {p}") for p in others])))
+        self.parts.update((p, False) for p in others if not p or p[0].isspace() or p[-1].isspace())
 
     def segment(self, text: str) -> bytes:
         first, *rest = text.split(" ")
