@@ -195,6 +195,21 @@ def test_boilerplate_goes_by_distinct_sites(documents):
     assert got[201].text == "Subscribe now" and got[200].text is None and len(got) == len(rows)
 
 
+def test_pages_with_few_lines_of_their_own_lose_boilerplate(documents):
+    notice = "This site is made by volunteers and paid for by its readers"
+    rows = [(i, f"own {i}\n{notice}", "en", f"site{i}") for i in range(9)] + [(9, notice, "en", "site9")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(documents(rows)).collect()}
+    assert got == {i: f"own {i}" for i in range(9)} | {9: notice}
+
+
+def test_text_of_changed_copies_stays_in_one_document(documents):
+    """Each copy has one line changed, so every line is widespread."""
+    lines = [" ".join(words_of(i, 12)) for i in range(10)]
+    rows = [(i, "\n".join([*lines[:i], f"changed {i}", *lines[i + 1:]]), "en", f"site{i}") for i in range(10)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(documents(rows)).collect()}
+    assert got == {0: rows[0][1], 1: f"{lines[0]}\nchanged 1"} | {i: f"changed {i}" for i in range(2, 10)}
+
+
 # Vectors
 
 

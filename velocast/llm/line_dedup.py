@@ -17,15 +17,20 @@ MIN_SITES = 8
 #: Size of the sketches (2**n registers), and how far from the threshold, as a
 #: share of it, an estimate counts as uncertain: over four standard errors.
 SKETCH_BITS, UNCERTAIN = 10, 0.15
-#: A document that would lose more than this share of its characters is a copy
-#: of other documents rather than a page with boilerplate. It stays whole.
-LARGEST_LOSS = 0.5
+#: Widespread lines with this many words together in a document are a passage
+#: rather than boilerplate. One document keeps them.
+PASSAGE_WORDS = 50
 
 
 def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def n_words(line: Column) -> Column:
+    """Words of a line. Scripts without spaces count by bytes."""
+    return F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.floor(F.octet_length(line) / 12).cast("int"))
+
+
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """``line`` hashes that stand on at least ``min_sites`` distinct sites.
 
@@ -43,31 +48,50 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("line"), "widespread-lines"))
 
 
+def kept_passages(found: DataFrame) -> DataFrame:
+    """``passage``: the widespread lines that ``doc`` keeps for all documents.
+
+    A document without other lines goes first, as it stays whole anyway, then
+    the one with the smallest id.
+    """
+    has_own = F.col("n_lines") > F.size("line hashes")
+    return (found.where(F.col("words") >= PASSAGE_WORDS)
+            .select(F.struct(has_own.alias("has_own"), "doc").alias("keeper"), F.explode("line hashes").alias("line"))
+            .groupBy("line").agg(F.min("keeper").alias("keeper"))
+            .groupBy(F.col("keeper.doc").alias("doc")).agg(F.collect_set("line").alias("passage")))
+
+
 def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
                        min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` or more sites,
     plus ``n_removed``, the number of lines removed.
 
     Lines are compared without spaces at their ends; blank ones stay. A
-    document made up mostly of such lines is left whole (see
-    ``LARGEST_LOSS``), so copies keep their content for document-level
-    removal. Null texts and rows without an id are left as they are. Rows that
-    repeat an id share their lines. A column ``n_chars`` follows the text.
+    document without other lines is left whole, for document-level removal. Of
+    the documents in which such lines make up a passage (see
+    ``PASSAGE_WORDS``), one keeps them, so that no text is lost. Null texts and
+    rows without an id are left as they are. Rows that repeat an id share their
+    lines. A column ``n_chars`` follows the text.
     """
     value = F.col(f"`{text}`")
-    lines = docs.where(value.isNotNull()).select(
-        F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{site}`").alias("site"),
-        F.explode(F.array_distinct(F.transform(F.filter(F.split(value, "\n"), lambda x: F.trim(x) != ""),
-                                               line_hash))).alias("line"))
-    found = (lines.join(widespread_lines(lines.select("line", "site"), min_sites), "line")
-             .groupBy("doc").agg(F.collect_set("line").alias("line hashes")))
+    hashes = F.array_distinct(F.transform(F.filter(F.split(value, "\n"), lambda x: F.trim(x) != ""),
+                                          lambda x: F.struct(line_hash(x).alias("line"), n_words(x).alias("words"))))
+    lines = (docs.where(value.isNotNull())
+             .select(F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{site}`").alias("site"), hashes.alias("lines"))
+             .select("doc", "site", F.size("lines").alias("n_lines"), F.inline("lines")))
+    found = written(lines.where(F.col("doc").isNotNull())
+                    .join(widespread_lines(lines.select("line", "site"), min_sites), "line")
+                    .groupBy("doc").agg(F.collect_set("line").alias("line hashes"), F.sum("words").alias("words"),
+                                        F.max("n_lines").alias("n_lines")), "found-lines")
+    found = found.join(kept_passages(found), "doc", "left").select("doc", "line hashes", "passage")
     parts = F.split(value, "\n")
-    kept = F.filter(parts, lambda x: ~F.array_contains("line hashes", line_hash(x)) | (F.trim(x) == ""))
-    joined = (docs.drop("n_removed").join(found, F.col(f"`{doc_id}`") == F.col("doc"), "left")
-              .withColumn("kept lines", F.when(F.col("doc").isNotNull(), kept)))
-    shorter = F.array_join("kept lines", "\n")
-    changed = F.col("kept lines").isNotNull() & (F.length(shorter) >= (1 - LARGEST_LOSS) * F.length(value))
-    new = {text: F.when(changed, shorter).otherwise(value),
+    own = F.exists(parts, lambda x: (F.trim(x) != "") & ~F.array_contains("line hashes", line_hash(x)))
+    removed = F.array_except("line hashes", F.coalesce("passage", F.array().cast("array<long>")))
+    kept = F.filter(parts, lambda x: ~F.array_contains("removed", line_hash(x)) | (F.trim(x) == ""))
+    joined = (docs.drop("n_removed").join(found.withColumn("removed", removed), F.col(f"`{doc_id}`") == F.col("doc"), "left")
+              .withColumn("kept lines", F.when(F.col("doc").isNotNull() & own, kept)))
+    changed = F.col("kept lines").isNotNull()
+    new = {text: F.when(changed, F.array_join("kept lines", "\n")).otherwise(value),
            "n_removed": F.when(changed, F.size(parts) - F.size("kept lines")).otherwise(0)}
-    out = joined.withColumns(new).drop("doc", "line hashes", "kept lines")
+    out = joined.withColumns(new).drop("doc", "line hashes", "passage", "removed", "kept lines")
     return out.withColumn("n_chars", F.length(text).cast(out.schema["n_chars"].dataType)) if "n_chars" in out.columns else out
