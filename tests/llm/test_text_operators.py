@@ -210,6 +210,13 @@ def test_text_of_changed_copies_stays_in_one_document(documents):
     assert got == {0: rows[0][1], 1: f"{lines[0]}\nchanged 1"} | {i: f"changed {i}" for i in range(2, 10)}
 
 
+def test_short_lines_that_repeat_by_chance_stay(documents):
+    rows = [(i, f"own line {i}" + "\nYes." * (i < 12) + "\nSubscribe now" * (i % 3 == 0), "en", f"site{i}")
+            for i in range(150)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(documents(rows)).collect()}
+    assert got == {i: f"own line {i}" + "\nYes." * (i < 12) for i in range(150)}
+
+
 # Vectors
 
 

@@ -7,6 +7,8 @@ occurrences. Lines near the threshold are counted exactly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from velocast.llm.batches import broadcast_if_small, written
 
 #: Sites from which on a line is boilerplate.
 MIN_SITES = 8
+#: Lines of up to this many words repeat by chance, the more so the larger the
+#: corpus. They must also stand on this share of all sites and, as few large
+#: sites soon hold every short line, in this share of all documents.
+SHORT_WORDS, SHORT_SITES, SHORT_DOCUMENTS = 3, 0.1, 0.005
 #: Size of the sketches (2**n registers), and how far from the threshold, as a
 #: share of it, an estimate counts as uncertain: over four standard errors.
 SKETCH_BITS, UNCERTAIN = 10, 0.15
@@ -31,21 +37,27 @@ def n_words(line: Column) -> Column:
     return F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.floor(F.octet_length(line) / 12).cast("int"))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` hashes that stand on at least ``min_sites`` distinct sites.
+def widespread_lines(lines: DataFrame, min_sites: int, n_sites: int, n_docs: int) -> DataFrame:
+    """``line`` hashes that stand on at least ``min_sites`` distinct sites, and
+    short ones on their share of all ``n_sites`` and ``n_docs`` too.
 
     These are mostly few. They then go to the lines, so that the occurrences
     of a very common line stay spread over the tasks that read them.
     """
-    spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
-              .where(F.col("n") >= min_sites)  # a line has no more sites than documents
-              .select("line", F.hll_sketch_estimate("sketch").alias("sites")))
+    short = F.col("words") <= SHORT_WORDS
+    least = F.when(short, max(min_sites, math.ceil(SHORT_SITES * n_sites))).otherwise(min_sites)
+    least_docs = F.when(short, math.ceil(SHORT_DOCUMENTS * n_docs)).otherwise(0)
+    spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.max("words").alias("words"),
+                                        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
+              .withColumn("least", least)
+              .where(F.col("n") >= F.greatest("least", least_docs))  # a line has no more sites than documents
+              .select("line", "least", F.hll_sketch_estimate("sketch").alias("sites")))
     spread = written(spread, "line-spread")
-    near = F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(1.0), F.lit(UNCERTAIN * min_sites))
-    exact = (lines.join(broadcast_if_small(spread.where(near).select("line")), "line", "left_semi").distinct()
-             .groupBy("line").agg(F.count("site").alias("sites")))
+    near = F.abs(F.col("sites") - F.col("least")) <= F.greatest(F.lit(1.0), UNCERTAIN * F.col("least"))
+    exact = (lines.select("line", "site").join(broadcast_if_small(spread.where(near).select("line", "least")), "line")
+             .distinct().groupBy("line", "least").agg(F.count("site").alias("sites")))
     return broadcast_if_small(written(
-        spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("line"), "widespread-lines"))
+        spread.where(~near).union(exact).where(F.col("sites") >= F.col("least")).select("line"), "widespread-lines"))
 
 
 def kept_passages(found: DataFrame) -> DataFrame:
@@ -63,8 +75,9 @@ def kept_passages(found: DataFrame) -> DataFrame:
 
 def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
                        min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` without the lines that stand on ``min_sites`` or more sites,
-    plus ``n_removed``, the number of lines removed.
+    """``docs`` without the lines that stand on ``min_sites`` or more sites
+    (short ones: see ``SHORT_WORDS``), plus ``n_removed``, the number of lines
+    removed.
 
     Lines are compared without spaces at their ends; blank ones stay. A
     document without other lines is left whole, for document-level removal. Of
@@ -79,8 +92,9 @@ def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     lines = (docs.where(value.isNotNull())
              .select(F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{site}`").alias("site"), hashes.alias("lines"))
              .select("doc", "site", F.size("lines").alias("n_lines"), F.inline("lines")))
+    totals = docs.agg(F.approx_count_distinct(f"`{site}`"), F.count("*")).first()
     found = written(lines.where(F.col("doc").isNotNull())
-                    .join(widespread_lines(lines.select("line", "site"), min_sites), "line")
+                    .join(widespread_lines(lines.select("line", "site", "words"), min_sites, *totals), "line")
                     .groupBy("doc").agg(F.collect_set("line").alias("line hashes"), F.sum("words").alias("words"),
                                         F.max("n_lines").alias("n_lines")), "found-lines")
     found = found.join(kept_passages(found), "doc", "left").select("doc", "line hashes", "passage")
