@@ -217,6 +217,13 @@ def test_short_lines_that_repeat_by_chance_stay(documents):
     assert got == {i: f"own line {i}" + "\nYes." * (i < 12) for i in range(150)}
 
 
+def test_long_passage_on_few_sites_stays_in_one_document(documents):
+    passage, own = " ".join(words_of(1, 60)), [" ".join(words_of(10 + i, 40)) for i in range(3)]
+    rows = [(i, f"{t}\n{passage}", "en", f"site{i}") for i, t in enumerate(own)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(documents(rows)).collect()}
+    assert got == {0: rows[0][1], 1: own[1], 2: own[2]}
+
+
 # Vectors
 
 

@@ -24,8 +24,9 @@ SHORT_WORDS, SHORT_SITES, SHORT_DOCUMENTS = 3, 0.1, 0.005
 #: share of it, an estimate counts as uncertain: over four standard errors.
 SKETCH_BITS, UNCERTAIN = 10, 0.15
 #: Widespread lines with this many words together in a document are a passage
-#: rather than boilerplate. One document keeps them.
-PASSAGE_WORDS = 50
+#: rather than boilerplate. One document keeps them. A single line as long
+#: doesn't repeat by chance, so it is widespread from fewer sites on.
+PASSAGE_WORDS, PASSAGE_SITES = 50, 2
 
 
 def line_hash(line: Column) -> Column:
@@ -33,19 +34,24 @@ def line_hash(line: Column) -> Column:
 
 
 def n_words(line: Column) -> Column:
-    """Words of a line. Scripts without spaces count by bytes."""
-    return F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.floor(F.octet_length(line) / 12).cast("int"))
+    """Words of a trimmed line. Scripts without spaces count by bytes. The
+    pattern is slow, so only lines with other gaps than single spaces need it."""
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    words = F.when(line.contains("  ") | line.contains("\t"), F.regexp_count(line, F.lit(r"\S+"))).otherwise(spaces + 1)
+    return F.greatest(words, F.floor(F.octet_length(line) / 12).cast("int"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, n_sites: int, n_docs: int) -> DataFrame:
-    """``line`` hashes that stand on at least ``min_sites`` distinct sites, and
-    short ones on their share of all ``n_sites`` and ``n_docs`` too.
+    """``line`` hashes that stand on at least ``min_sites`` distinct sites, long
+    ones on ``PASSAGE_SITES``, and short ones on their share of all ``n_sites``
+    and ``n_docs`` too.
 
     These are mostly few. They then go to the lines, so that the occurrences
     of a very common line stay spread over the tasks that read them.
     """
     short = F.col("words") <= SHORT_WORDS
-    least = F.when(short, max(min_sites, math.ceil(SHORT_SITES * n_sites))).otherwise(min_sites)
+    least = F.when(short, max(min_sites, math.ceil(SHORT_SITES * n_sites))).when(
+        F.col("words") >= PASSAGE_WORDS, min(min_sites, PASSAGE_SITES)).otherwise(min_sites)
     least_docs = F.when(short, math.ceil(SHORT_DOCUMENTS * n_docs)).otherwise(0)
     spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.max("words").alias("words"),
                                         F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
@@ -76,7 +82,7 @@ def kept_passages(found: DataFrame) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
                        min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` or more sites
-    (short ones: see ``SHORT_WORDS``), plus ``n_removed``, the number of lines
+    (short and long ones: see ``SHORT_WORDS`` and ``PASSAGE_SITES``), plus ``n_removed``, the number of lines
     removed.
 
     Lines are compared without spaces at their ends; blank ones stay. A
@@ -87,25 +93,26 @@ def remove_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     lines. A column ``n_chars`` follows the text.
     """
     value = F.col(f"`{text}`")
-    hashes = F.array_distinct(F.transform(F.filter(F.split(value, "\n"), lambda x: F.trim(x) != ""),
-                                          lambda x: F.struct(line_hash(x).alias("line"), n_words(x).alias("words"))))
+    distinct = F.array_distinct(F.filter(F.transform(F.split(value, "\n"), lambda x: F.trim(x)), lambda x: x != ""))
     lines = (docs.where(value.isNotNull())
-             .select(F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{site}`").alias("site"), hashes.alias("lines"))
-             .select("doc", "site", F.size("lines").alias("n_lines"), F.inline("lines")))
+             .select(F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{site}`").alias("site"), distinct.alias("lines"))
+             .select("doc", "site", "lines", F.size("lines").alias("n_lines"))
+             .select("doc", "site", "n_lines", F.explode("lines").alias("text"))
+             .select("doc", "site", "n_lines", line_hash(F.col("text")).alias("line"), n_words(F.col("text")).alias("words")))
     totals = docs.agg(F.approx_count_distinct(f"`{site}`"), F.count("*")).first()
     found = written(lines.where(F.col("doc").isNotNull())
                     .join(widespread_lines(lines.select("line", "site", "words"), min_sites, *totals), "line")
                     .groupBy("doc").agg(F.collect_set("line").alias("line hashes"), F.sum("words").alias("words"),
                                         F.max("n_lines").alias("n_lines")), "found-lines")
-    found = found.join(kept_passages(found), "doc", "left").select("doc", "line hashes", "passage")
+    removed = F.array_except("line hashes", F.coalesce("passage", F.array().cast("array<long>")))
+    found = found.join(kept_passages(found), "doc", "left").select("doc", "line hashes", removed.alias("removed lines"))
     parts = F.split(value, "\n")
     own = F.exists(parts, lambda x: (F.trim(x) != "") & ~F.array_contains("line hashes", line_hash(x)))
-    removed = F.array_except("line hashes", F.coalesce("passage", F.array().cast("array<long>")))
-    kept = F.filter(parts, lambda x: ~F.array_contains("removed", line_hash(x)) | (F.trim(x) == ""))
-    joined = (docs.drop("n_removed").join(found.withColumn("removed", removed), F.col(f"`{doc_id}`") == F.col("doc"), "left")
+    kept = F.filter(parts, lambda x: ~F.array_contains("removed lines", line_hash(x)) | (F.trim(x) == ""))
+    joined = (docs.drop("n_removed").join(found, F.col(f"`{doc_id}`") == F.col("doc"), "left")
               .withColumn("kept lines", F.when(F.col("doc").isNotNull() & own, kept)))
     changed = F.col("kept lines").isNotNull()
     new = {text: F.when(changed, F.array_join("kept lines", "\n")).otherwise(value),
            "n_removed": F.when(changed, F.size(parts) - F.size("kept lines")).otherwise(0)}
-    out = joined.withColumns(new).drop("doc", "line hashes", "passage", "removed", "kept lines")
+    out = joined.withColumns(new).drop("doc", "line hashes", "removed lines", "kept lines")
     return out.withColumn("n_chars", F.length(text).cast(out.schema["n_chars"].dataType)) if "n_chars" in out.columns else out
