@@ -289,3 +289,13 @@ def test_clauses_decide_toxicity(documents):
     empty = documents([])
     labels = empty.selectExpr("doc_id", "0 AS toxic")
     assert toxicity.fit(empty, labels) == {"insults": {}, "weights": toxicity.PRIOR}
+
+
+@pytest.mark.parametrize("text, toxic", [
+    ("I will kill you", 1), ("We are going to hurt him and his dog", 1), ("I will not kill you", 0),
+    ("They destroy old files", 0), ("You can kill the process", 0), ("Kill the process if you can", 0),
+    ("They are idiot drivers", 1)])
+def test_threats_are_aimed_at_whom_they_hit(documents, text, toxic):
+    """Made-up sentences."""
+    model = {"insults": {}, "weights": toxicity.PRIOR}
+    assert toxicity.score_documents(documents([text]), model).first().predicted == toxic

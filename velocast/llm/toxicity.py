@@ -1,10 +1,11 @@
 """Toxicity by a weighted pattern grammar over clauses.
 
 A lexicon turns the words of a clause into insults, threats, targets,
-negations and reports. Three small transducers run over these: one marks what
-is negated, one what is reported speech, one what is aimed at somebody. They
-are composed into a single machine. Each mark has a weight, and a document's
-score combines those of its matched clauses.
+negations and reports. Small transducers run over these: one marks what is
+negated, one what is reported speech, two what is aimed at somebody named
+before. They are composed into a single machine. Another one reads from the
+end of the clause and marks threats whose target follows. Each mark has a
+weight, and a document's score combines those of its matched clauses.
 
 Labelled documents extend the lexicon by words and word beginnings that set
 toxic documents apart, and they set the weights.
@@ -28,7 +29,10 @@ from velocast.llm.shingles import shingle_sets
 WORDS = {
     "insult": "stupid idiot moron loser pathetic scum worthless trash clown disgusting imbecile dumb vermin filth",
     "threat": "kill hurt destroy strangle murder stab",
-    "target": "you your yours he him she her they them",
+    "target": "yours him them",
+    "addressee": "you your her",  # before a verb, these mostly belong to its subject
+    "subject": "he she they",
+    "link": "if when whenever before after because while that which who unless until once where as so and or but",
     "negation": "not never no isn't aren't don't didn't without nobody",
     "report": "said says wrote writes quoted called according claimed alleged",
 }
@@ -66,13 +70,16 @@ class Transducer:
         return out
 
 
-def marker(trigger: str, marks: dict[str, str], reach: int, alphabet: set[str]) -> Transducer:
-    """Rewrites symbols by ``marks`` within ``reach`` words after ``trigger``."""
+def marker(triggers: set[str], marks: dict[str, str], reach: int, alphabet: set[str], end: str = "") -> Transducer:
+    """Rewrites symbols by ``marks`` within ``reach`` words after one of
+    ``triggers``, but not beyond the symbol ``end``."""
     arcs = {}
     for left in range(reach + 1):
         for symbol in alphabet:
-            if symbol == trigger:
+            if symbol in triggers:
                 arcs[left, symbol] = reach, symbol
+            elif symbol == end:
+                arcs[left, symbol] = 0, symbol
             else:
                 arcs[left, symbol] = max(0, left - 1), marks.get(symbol, symbol) if left else symbol
     return Transducer(arcs)
@@ -94,12 +101,16 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer(arcs)
 
 
-def clause_machine() -> Transducer:
+def clause_machines() -> tuple[Transducer, Transducer]:
+    """The machine that reads a clause forwards, and the one that then reads it
+    backwards. Who is named before a threat as its subject isn't its target."""
     alphabet = {*WORDS, "other", *PRIOR}
-    negation = marker("negation", {"insult": "negated", "threat": "negated"}, NEGATION_REACH, alphabet)
-    report = marker("report", {"insult": "reported", "threat": "reported"}, REPORT_REACH, alphabet)
-    target = marker("target", {"insult": "aimed insult", "threat": "aimed threat"}, TARGET_REACH, alphabet)
-    return compose(compose(negation, report), target)
+    negation = marker({"negation"}, {"insult": "negated", "threat": "negated"}, NEGATION_REACH, alphabet)
+    report = marker({"report"}, {"insult": "reported", "threat": "reported"}, REPORT_REACH, alphabet)
+    insulted = marker({"target", "addressee", "subject"}, {"insult": "aimed insult"}, TARGET_REACH, alphabet)
+    threatened = marker({"target"}, {"threat": "aimed threat"}, TARGET_REACH, alphabet)
+    forwards = compose(compose(compose(negation, report), insulted), threatened)
+    return forwards, marker({"target", "addressee"}, {"threat": "aimed threat"}, TARGET_REACH, alphabet, end="link")
 
 
 class Grammar:
@@ -112,7 +123,7 @@ class Grammar:
 
         self.classes = {word: kind for kind, words in WORDS.items() for word in words.split()}
         self.insults, self.weights = insults, weights
-        self.machine = clause_machine()
+        self.forwards, self.backwards = clause_machines()
         self.finder = ahocorasick.Automaton()
         for word in [*(w for w, kind in self.classes.items() if kind in ("insult", "threat")), *insults]:
             self.finder.add_word(word.rstrip("*"), len(word.rstrip("*")))
@@ -140,7 +151,7 @@ class Grammar:
             stop = CLAUSE_END.search(text, end)
             clause_begin, done = max(start, done), stop.start() if stop else len(text)
             classed = [self.look_up(w) for w in WORD.findall(text, clause_begin, done)]
-            marks = self.machine.run([kind for kind, _ in classed])
+            marks = self.backwards.run(self.forwards.run([kind for kind, _ in classed])[::-1])[::-1]
             found += [(m, self.weights[m] * sure) for m, (_, sure) in zip(marks, classed) if m in self.weights]
         return found
 
