@@ -270,6 +270,15 @@ def test_language_of_odd_texts(documents):
     assert {r.lang_pred for r in language_id.predict(documents(["x"]), language_id.fit(documents([]))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(documents):
+    common = [(i, " ".join(["the cat and the dog went home", *words_of(i, 5)]), "en", "") for i in range(400)]
+    rare = [(1000, "η γάτα και ο σκύλος", "el", ""), (1001, "kissa ja koira menivät kotiin", "fi", "")]
+    model = language_id.fit(documents(common + rare), sample_rows=20)
+    texts = ["ο σκύλος και η γάτα", "koira ja kissa", "the dog went home", "other unknown things and the cat"]
+    got = language_id.predict(documents(texts), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["el", "fi", "en", "en"] and all(r.score > 0.5 for r in got)
+
+
 def test_toxicity_of_held_out_documents(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.fit(docs, labels.where("doc_id % 3 <> 0"))

@@ -7,6 +7,7 @@ which any is known. A text's score is the mean over its words.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections import Counter, defaultdict
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.batches import hashed_share, kept_in_worker, map_texts
+from velocast.llm.batches import kept_in_worker, map_texts
 
 UNDETERMINED = "und"
 #: Character n-gram sizes, tried in this order for unseen words. Size 0 stands for whole words.
 GRAM_SIZES = (4, 3, 2, 1)
-#: Documents that a model is fitted on, and the most frequent words it keeps per language.
-SAMPLE_ROWS, WORDS_KEPT = 3000, 20_000
+#: Documents that a model is fitted on, how many of each language it takes at
+#: least, and the most frequent words it keeps per language.
+SAMPLE_ROWS, LANGUAGE_ROWS, WORDS_KEPT = 3000, 300, 20_000
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 WORD = re.compile(r"[^\W\d_]+")
@@ -51,17 +53,29 @@ def count_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
     return counted.groupBy("code", "word").agg(F.sum("n").alias("n"))
 
 
+def sample(labelled: DataFrame, doc_id: str, lang: str, rows: int) -> DataFrame:
+    """About ``rows`` documents, chosen by the hash of their id, and more of
+    each language that has fewer than ``LANGUAGE_ROWS`` among them."""
+    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}  # one row per language
+    if not sizes:
+        return labelled
+    parts, share = 1_000_000, rows / sum(sizes.values())
+    limits = [F.lit(x) for code, n in sizes.items() for x in (code, math.ceil(parts * max(share, LANGUAGE_ROWS / n)))]
+    return labelled.where(F.pmod(F.xxhash64(doc_id), F.lit(parts)) < F.create_map(*limits)[F.col(lang)])
+
+
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
         sample_rows: int = SAMPLE_ROWS, words_kept: int = WORDS_KEPT) -> dict:
     """Learn a model from labelled documents.
 
-    It is fitted on about ``sample_rows`` of them and keeps the ``words_kept``
+    It is fitted on about ``sample_rows`` of them, with some of every language
+    (see ``sample``), and keeps the ``words_kept``
     most frequent words of each language, and their n-grams, so its size is
     bounded. Rows without a label or text are left out.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(doc_id, text, lang)
     place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("n"), "word"))
-    kept = (count_words(hashed_share(labelled, doc_id, sample_rows), text, lang).withColumn("place", place)
+    kept = (count_words(sample(labelled, doc_id, lang, sample_rows), text, lang).withColumn("place", place)
             .where(F.col("place") <= words_kept).select("code", "word", "n").toPandas())
     codes = sorted(set(kept["code"]))
     if not codes:
@@ -74,8 +88,10 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
             for term in grams(word, size) if size else [word]:
                 counts[term][code] += n
         table = np.array([*counts.values()]).reshape(-1, len(codes))
-        # A term that a language lacks counts as half an occurrence there.
-        weights.append(np.log(np.maximum(table, 0.5) / np.maximum(table.sum(axis=0), 1)))
+        # A term that a language lacks counts as half an occurrence in the one with the most text,
+        # so that a language with little text isn't taken for all that has unknown terms.
+        totals = np.maximum(table.sum(axis=0), 1)
+        weights.append(np.log(np.maximum(table / totals, 0.5 / totals.max())))
         begin = sum(map(len, rows.values()))
         rows[size] = {term: begin + i for i, term in enumerate(counts)}
     return {"codes": codes, "rows": rows, "weights": np.concatenate(weights).astype(np.float32)}
