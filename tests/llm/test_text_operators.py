@@ -165,6 +165,15 @@ def test_licence_expressions(expression, accepted):
     assert (None if postfix is None else license_scan.is_accepted(postfix, license_scan.ACCEPTED)) == accepted
 
 
+def test_text_after_a_licence_tag_is_ignored(documents):
+    tag = "SPDX-License-Identifier:"
+    texts = [f"<!-- {tag} Apache-2.0 -->", f"{tag} MIT Copyright 2020", f"<p>{tag} MIT OR GPL-2.0</p> and more",
+             f"{tag} (MIT AND GPL-2.0) see {tag} ISC", f"{tag} MIT--> and more", f"{tag} <b>"]
+    got = [(r.labels, r.accepted) for r in license_scan.scan_licences(documents(texts)).orderBy("doc_id").collect()]
+    assert got == [("apache-2.0", True), ("mit", True), ("gpl-2.0,mit", True), ("gpl-2.0,isc,mit", False),
+                   ("mit", True), ("", None)]
+
+
 def test_quality_counts_equal_plain_counts(documents):
     texts = [*ODD_TEXTS, " ".join(words_of(5, 400)), " ".join(words_of(6, 300, 8)), "# | x\n# | x\n \n# | y " * 20,
              " ".join(words_of(7, 60)) + "\n" + " ".join(words_of(7, 60))]

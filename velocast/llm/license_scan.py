@@ -39,8 +39,10 @@ TAG = "spdx license identifier"
 ACCEPTED = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by-4.0", "unlicense"})
 
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
-TAG_LINE = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)", re.IGNORECASE)
-SYMBOLS = re.compile(r"[A-Za-z0-9.+:-]+|[()]")
+TAG_START = re.compile(r"SPDX-License-Identifier:", re.IGNORECASE)
+#: Where the text of a tag ends at the latest: with its line or before markup.
+TAG_END = re.compile(r"[\n<]")
+SYMBOLS = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?|[()]")
 BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -74,6 +76,27 @@ def to_postfix(expression: str) -> list[str] | None:
     return output + waiting[::-1]
 
 
+def leading_expression(text: str) -> str:
+    """The longest well-formed expression that ``text`` begins with, after any
+    signs. Its symbols have only spaces or quotes between them."""
+    depth = at = end = 0
+    operand_next = True
+    for found in SYMBOLS.finditer(text):
+        symbol = found[0].lower()
+        if at and text[at:found.start()].strip(" \t\r\"'`"):
+            break
+        if operand_next != (symbol == "(" or symbol not in BINDS and symbol != ")"):
+            break
+        depth += (symbol == "(") - (symbol == ")")
+        if depth < 0:
+            break
+        operand_next = symbol == "(" or symbol in BINDS
+        at = found.end()
+        if not operand_next and not depth:
+            end = at
+    return text[:end]
+
+
 def is_accepted(postfix: list[str], accepted: frozenset[str]) -> bool:
     """Whether the accepted licences satisfy an expression. An exception
     ("with") only adds permissions, so its licence decides."""
@@ -130,7 +153,8 @@ def scan(text: str | None, automaton, accepted: frozenset[str] = ACCEPTED) -> tu
     labels = base | {NOTICES[p] for p in found if p in NOTICES}
     verdict = None
     if tagged:
-        for postfix in filter(None, map(to_postfix, TAG_LINE.findall(text))):
+        tags = (TAG_END.split(rest, maxsplit=1)[0] for rest in TAG_START.split(text)[1:])
+        for postfix in filter(None, map(to_postfix, map(leading_expression, tags))):
             labels |= licences_of(postfix)
             verdict = verdict is not False and is_accepted(postfix, accepted)
     score = 1.0 if verdict is not None else 1 - 0.5 ** (2 * len(base) + len(labels - base))
