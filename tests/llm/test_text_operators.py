@@ -77,6 +77,15 @@ def test_near_duplicates_of_an_empty_table_and_null_ids(documents):
     assert got == [(-1, None), (4, 4), (4, 4)]
 
 
+def test_rows_delivered_twice_stay_once(documents):
+    text, other = " ".join(words_of(1, 30)), " ".join(words_of(2, 30))
+    rows = [(1, text, "en", "a"), (1, text, "en", "a"), (1, other, "en", "a"), (None, other, "en", "a"),
+            (None, other, "en", "b"), (None, text, "en", "a"), (2, text, "en", "a"), (3, None, "en", "a"), (3, None, "en", "a")]
+    got = jaccard_join.without_near_duplicates(documents(rows)).select("doc_id", "text").collect()
+    assert sorted(map(str, got)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in
+                                           [(1, text), (1, other), (None, other), (None, text), (3, None)])
+
+
 # Tokens
 
 

@@ -179,8 +179,23 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
                                                        "doc_id").alias("component_id")))
 
 
+def without_repeated_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """One row for each id and text, null ones included. Only rows that repeat
+    are shuffled."""
+    # Digests of both, which are never null.
+    key = F.md5(F.concat_ws(" ", F.coalesce(F.col(doc_id).cast("string"), F.lit("no id")),
+                            F.coalesce(F.md5(F.col(text).cast("binary")), F.lit("no text"))).cast("binary"))
+    repeated = written(docs.select(key.alias("row key")).groupBy("row key").count().where("count > 1").select("row key"),
+                       "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    keyed, repeated = docs.withColumn("row key", key), broadcast_if_small(repeated)
+    return (keyed.join(repeated, "row key", "left_anti")
+            .union(keyed.join(repeated, "row key", "left_semi").dropDuplicates(["row key"])).drop("row key"))
+
+
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents but for those whose component has a smaller id; rows
-    without an id stay."""
+    """The documents but for those whose component has a smaller id. Of rows
+    that repeat an id and text one stays, also of those without an id."""
     copies = near_duplicate_components(docs, doc_id, text).where("doc_id <> component_id")
-    return docs.join(copies.select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
+    return without_repeated_rows(docs, doc_id, text).join(copies.select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
