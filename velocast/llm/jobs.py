@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm import (byte_bpe, jaccard_join, language_id, license_scan, line_dedup, packing, quality_rules,
-                          token_counts, top_k, toxicity)
+                          token_counts, top_k, toxicity, whitening)
 from velocast.llm.batches import id_bucket, read_table, tokenizer_file
 
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
@@ -77,3 +77,12 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text decoded from them."""
     return byte_bpe.round_trip_digests(read_table(spark, base_dir, "documents"), tokenizer_file(RANKS, tokenizer_dir))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, one row each."""
+    rows = whitening.whiten(read_table(spark, base_dir, "embeddings"))
+    pairs = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "pair")
+    return rows.select("vec_id", "n", "deviation", "identity_error", pairs).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "pair.whitened", "pair.explained",
+        "identity_error")
