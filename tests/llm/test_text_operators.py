@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velocast.llm import (byte_bpe, jaccard_join, language_id, license_scan, line_dedup, packing, quality_rules,
-                          token_counts, top_k, toxicity)
+                          pretokens, token_counts, top_k, toxicity)
 from velocast.llm.pretokens import PATTERN
 
 ODD_TEXTS = [None, "", "  \n\t ", "word", "word", "é ß 中文", "a b c d\n\na b c d\n" * 3, "long text " * 30_000]
@@ -326,3 +326,12 @@ def test_threats_are_aimed_at_whom_they_hit(documents, text, toxic):
     """Made-up sentences."""
     model = {"insults": {}, "weights": toxicity.PRIOR}
     assert toxicity.score_documents(documents([text]), model).first().predicted == toxic
+
+
+def test_whole_texts_encode_like_their_definition(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encode, reference = pretokens.whole_text_encoder(definition), Tokenizer.from_str(definition)
+    reference.encode_special_tokens = True
+    for text in [*ODD_TEXTS, "a" + " " * 50_000 + "b\n", "<|endoftext|> it's 12,000\t x  \n y "]:
+        assert encode(text).tolist() == reference.encode(text or "", add_special_tokens=False).ids

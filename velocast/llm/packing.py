@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.llm.batches import map_texts, written
-from velocast.llm.pretokens import IDS, json_encoder
+from velocast.llm.pretokens import IDS, whole_text_encoder
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 0
@@ -64,13 +64,13 @@ def curve_keys(ids: list[np.ndarray]) -> np.ndarray:
 def encode_for_packing(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str) -> DataFrame:
     """Per document: ``packed`` ids (with the closing id), ``doc_tokens``, ``curve``."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end = np.array([END_OF_TEXT], IDS).tobytes()
+    end = np.array([END_OF_TEXT], IDS)
 
     def start():
-        encoder = json_encoder(definition)
+        encode = whole_text_encoder(definition)
 
         def run(texts):
-            ids = [np.frombuffer(encoder.packed(t) + end, IDS) for t in texts]
+            ids = [np.concatenate([encode(t), end]) for t in texts]
             # Two bytes an id, where all fit, halve what is stored and moved.
             small = [i.astype("<u2") if i.max() < 2 ** 16 else i for i in ids]
             return [i.tobytes() for i in small], [len(i) for i in ids], curve_keys(ids)

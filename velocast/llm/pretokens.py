@@ -7,6 +7,7 @@ pre-token once and remembers its packed ids.
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -23,6 +24,7 @@ SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 #: starts afresh, and the longest part that it remembers.
 REMEMBERED, LONGEST_PART = 300_000, 60
 SEGMENT_CHARS = 1_000_000
+LONG_GAP = regex.compile(r"\s{1000}")
 IDS = np.dtype("<u4")
 
 
@@ -123,6 +125,38 @@ def _json_encoder(definition: str) -> PretokenEncoder:
     return PretokenEncoder(encode_new)
 
 
+def whole_text_encoder(definition: str) -> Callable[[str | None], np.ndarray]:
+    """A function that gives a text's ids by a byte-level ``tokenizers`` definition.
+
+    Such vocabularies number merged pieces in the order of their merges, so the
+    ids serve as merge ranks for ``tiktoken``, which encodes new words several
+    times faster. Its pattern search fails on very long white space; such
+    texts go through ``json_encoder``."""
+    ranked = kept_in_worker(f"ranked encoder {hash(definition)}", lambda: _ranked_encoder(definition))
+
+    def encode(text: str | None) -> np.ndarray:
+        if ranked is None or LONG_GAP.search(text or ""):
+            return np.frombuffer(json_encoder(definition).packed(text), IDS)
+        return np.array(ranked.encode_ordinary(text or ""), IDS)
+
+    return encode
+
+
+def _ranked_encoder(definition: str):
+    """None if the ids don't follow the order of the merges."""
+    import tiktoken
+
+    model = json.loads(definition)["model"]
+    merged = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    ids = [model["vocab"]["".join(m)] for m in merged]
+    if ids != sorted(ids):
+        return None
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    pieces = {*byte_of, *map("".join, merged)}
+    ranks = {bytes(map(byte_of.__getitem__, p)): model["vocab"][p] for p in pieces}
+    return tiktoken.Encoding("ranked", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def id_byte_lengths(definition: str) -> np.ndarray:
     """Bytes of text that each id of a byte-level ``tokenizers`` definition covers."""
     from tokenizers import Tokenizer
