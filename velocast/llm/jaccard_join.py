@@ -196,6 +196,11 @@ def without_repeated_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents but for those whose component has a smaller id. Of rows
-    that repeat an id and text one stays, also of those without an id."""
-    copies = near_duplicate_components(docs, doc_id, text).where("doc_id <> component_id")
-    return without_repeated_rows(docs, doc_id, text).join(copies.select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
+    that repeat an id and text one stays, also of those without an id. An id
+    that stands for different texts doesn't tell which of them is the copy, so
+    all of them stay."""
+    once = without_repeated_rows(docs, doc_id, text)
+    unclear = once.groupBy(doc_id).count().where("count > 1").select(doc_id)
+    copies = (near_duplicate_components(docs, doc_id, text).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias(doc_id)).join(unclear, doc_id, "left_anti"))
+    return once.join(copies, doc_id, "left_anti")

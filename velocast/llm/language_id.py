@@ -79,8 +79,9 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
             .where(F.col("place") <= words_kept).select("code", "word", "n").toPandas())
     codes = sorted(set(kept["code"]))
     if not codes:
-        return {"codes": [], "rows": {}, "weights": np.zeros((0, 0))}
+        return {"codes": [], "rows": {}, "weights": np.zeros((0, 0)), "unknown": {}}
     weights: list[np.ndarray] = []
+    unknown: dict[int, float] = {}
     rows: dict[int, dict[str, int]] = {}
     for size in (0, *GRAM_SIZES):
         counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(codes)))
@@ -91,10 +92,11 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
         # A term that a language lacks counts as half an occurrence in the one with the most text,
         # so that a language with little text isn't taken for all that has unknown terms.
         totals = np.maximum(table.sum(axis=0), 1)
-        weights.append(np.log(np.maximum(table / totals, 0.5 / totals.max())))
+        weights.append(np.log(np.maximum(table / totals, 0.5 / totals.max())).astype(np.float32))
+        unknown[size] = np.float32(np.log(0.5 / totals.max()))
         begin = sum(map(len, rows.values()))
         rows[size] = {term: begin + i for i, term in enumerate(counts)}
-    return {"codes": codes, "rows": rows, "weights": np.concatenate(weights).astype(np.float32)}
+    return {"codes": codes, "rows": rows, "weights": np.concatenate(weights), "unknown": unknown}
 
 
 class Scorer(dict):
@@ -102,41 +104,49 @@ class Scorer(dict):
 
     def __init__(self, model: dict):
         super().__init__()
-        self.rows, self.weights = model["rows"], model["weights"]
+        self.rows, self.weights, self.unknown = model["rows"], model["weights"], model["unknown"]
         self.scores = np.zeros((1024, len(model["codes"])), np.float32)
+        #: Languages that each word could be of: those that know it or, for an unseen word, most of its n-grams.
+        self.fits = np.zeros(self.scores.shape, bool)
 
     def __missing__(self, word: str) -> int:
         place = len(self)
         if place == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+            self.fits = np.concatenate([self.fits, np.zeros_like(self.fits)])
         known = self.rows[0].get(word)
         if known is not None:
             self.scores[place] = self.weights[known]
+            self.fits[place] = self.weights[known] > self.unknown[0]
         else:
             for size in GRAM_SIZES:
                 found = [r for r in map(self.rows[size].get, grams(word, size)) if r is not None]
                 if found:
                     self.scores[place] = self.weights[found].mean(axis=0)
+                    self.fits[place] = (self.weights[found] > self.unknown[size]).mean(axis=0) > 0.5
                     break
             else:
-                self.scores[place] = 0
+                self.scores[place], self.fits[place] = 0, False
         self[word] = place
         return place
 
-    def mean(self, words: list[str]) -> np.ndarray:
+    def mean(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Mean score of the words and share of fitting ones, per language."""
         if len(self) > REMEMBERED:
             self.clear()
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.scores[places].mean(axis=0, dtype=np.float64)
+        return self.scores[places].mean(axis=0, dtype=np.float64), self.fits[places].mean(axis=0)
 
 
 def predict(docs: DataFrame, model: dict, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score``.
+    """Add ``lang_pred``, ``score`` and ``fit``.
 
     ``score`` is the language's share when the languages' mean word
     likelihoods are normalised: near 1 for a clear text, lower for a mixed
-    one. A text without letters, an empty or a null one is ``und`` with score
-    0, and so is every text if the model knows no language. Ties go to the
+    one, and lower the more languages there are. ``fit`` is the share of words
+    that the predicted language knows, or most of their n-grams: it doesn't
+    depend on other languages. A text without letters, an empty or a null one is ``und`` with score
+    and fit 0, and so is every text if the model knows no language. Ties go to the
     first language in alphabetical order.
     """
     codes = model["codes"]
@@ -149,13 +159,13 @@ def predict(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
         def one(value):
             words = WORD.findall((value or "").lower())
             if not codes or not any(any(map(str.isalpha, w)) for w in words):
-                return UNDETERMINED, 0.0
-            mean = scorer.mean(words)
+                return UNDETERMINED, 0.0, 0.0
+            mean, fits = scorer.mean(words)
             likelihood = np.exp(mean - mean.max())
             best = int(likelihood.argmax())
-            return codes[best], float(likelihood[best] / likelihood.sum())
+            return codes[best], float(likelihood[best] / likelihood.sum()), float(fits[best])
 
         return lambda texts: zip(*map(one, texts))
 
-    return map_texts(docs, text, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())],
-                     start, keep=keep)
+    return map_texts(docs, text, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                                  T.StructField("fit", T.DoubleType())], start, keep=keep)
