@@ -44,7 +44,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running iterative jobs")
         configured = tempfile.mkdtemp(prefix="velocast-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
