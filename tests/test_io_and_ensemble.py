@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from table_checks import duck_for
 from velocast.operators import ensemble
@@ -55,3 +56,11 @@ def test_stack_prediction_matches_sql(spark, medium_dir):
     both = m["p_x"].notna()
     assert (both == m["p_y"].notna()).all()
     assert ((m.loc[both, "p_x"] - m.loc[both, "p_y"]).abs() < 1e-9).all()
+
+
+def test_files_with_other_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
+    with pytest.raises(Exception, match="header"):
+        tables.read_declared_csv(spark, str(tmp_path), schema).collect()

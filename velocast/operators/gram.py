@@ -134,6 +134,41 @@ def gram_table(df: DataFrame, x: list[Column], y: Column, group=None,
     return parts.groupBy(*[f"_g{j}" for j in range(k)], "_i").agg(F.sum("_v").alias("_v"))
 
 
+def replicate_grams(df: DataFrame, x: list[Column], y: Column, group: Column, weights: Column) -> DataFrame:
+    """As ``gram_table`` for many weightings of the same rows: ``weights`` is an
+    array, and ``_g1`` the place of the weight in it. Each row is read once."""
+    p, iu = len(x), np.triu_indices(len(x) + 2)
+
+    def run(batches):
+        acc: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n, key = batch.num_rows, batch.column("_g0").to_numpy()
+            rows = np.column_stack([np.ones(n), batch.column("_x").flatten().to_numpy().reshape(n, p),
+                                    batch.column("_y").to_numpy()])
+            wide = batch.column("_w").flatten().to_numpy().reshape(n, -1)
+            for k in np.unique(key).tolist():
+                a, w = rows[key == k], wide[key == k]
+                acc[k] = acc.get(k, 0) + np.stack([((a * v[:, None]).T @ a)[iu] for v in w.T])
+            if len(acc) * wide.shape[1] > HELD_GROUPS:
+                yield from packed(acc)
+                acc = {}
+        yield from packed(acc)
+
+    def packed(acc):
+        for k, m in acc.items():
+            place, entry = np.indices(m.shape)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(m.size, k)), pa.array(place.ravel()), pa.array(entry.ravel().astype(np.int32)),
+                 pa.array(m.ravel())], names=["_g0", "_g1", "_i", "_v"])
+
+    sent = df.select(group.cast("bigint").alias("_g0"), F.array(*[c.cast("double") for c in x]).alias("_x"),
+                     y.cast("double").alias("_y"), weights.alias("_w"))
+    return (sent.mapInArrow(run, "_g0 bigint, _g1 bigint, _i int, _v double")
+            .groupBy("_g0", "_g1", "_i").agg(F.sum("_v").alias("_v")))
+
+
 def unpack(p: int, values: np.ndarray) -> GramStats:
     m = np.zeros((p + 2, p + 2))
     iu = np.triu_indices(p + 2)

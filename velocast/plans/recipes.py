@@ -99,3 +99,9 @@ def station() -> Recipe:
     """Small recipe fitted separately at each station."""
     return Recipe([_workingday(), _weather3(), _hour(),
                    _num("temp"), _num("humidity"), _num("windspeed")])
+
+
+def stack_member() -> Recipe:
+    """``dense`` plus calendar year, for the members of a stack."""
+    return Recipe([_season(), _holiday(), _workingday(), _weather3(), _year(), _weekday(), _hour(),
+                   *[_num(m) for m in MEASURES]])

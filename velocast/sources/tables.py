@@ -38,8 +38,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_declared_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA") -> DataFrame:
     """Headed CSV with the columns of ``schema``, found by name in any order;
-    a missing one is an error."""
-    text = spark.read.option("header", "true").option("nullValue", null_value).csv(path)
+    a missing one is an error, and so are files of one folder whose headers differ."""
+    text = (spark.read.option("header", "true").option("enforceSchema", "false").option("nullValue", null_value)
+            .csv(path))
     missing = [f.name for f in schema if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
