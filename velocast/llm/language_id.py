@@ -131,11 +131,11 @@ class Scorer(dict):
         return place
 
     def mean(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Mean score of the words and share of fitting ones, per language."""
+        """Mean score of the words per language, and their rows in ``fits``."""
         if len(self) > REMEMBERED:
             self.clear()
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.scores[places].mean(axis=0, dtype=np.float64), self.fits[places].mean(axis=0)
+        return self.scores[places].mean(axis=0, dtype=np.float64), places
 
 
 def predict(docs: DataFrame, model: dict, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -160,10 +160,10 @@ def predict(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
             words = WORD.findall((value or "").lower())
             if not codes or not any(any(map(str.isalpha, w)) for w in words):
                 return UNDETERMINED, 0.0, 0.0
-            mean, fits = scorer.mean(words)
+            mean, places = scorer.mean(words)
             likelihood = np.exp(mean - mean.max())
             best = int(likelihood.argmax())
-            return codes[best], float(likelihood[best] / likelihood.sum()), float(fits[best])
+            return codes[best], float(likelihood[best] / likelihood.sum()), float(scorer.fits[places, best].mean())
 
         return lambda texts: zip(*map(one, texts))
 
