@@ -9,12 +9,25 @@ batch's own folder, so a re-run batch replaces its earlier attempt.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velocast.functions import calendar as cal
+from velocast.plans import common, linear_models, recipes
+from velocast.sources import models
 from velocast.streaming import sinks
 
+
+def saved_prediction(spark: SparkSession, base_dir: str, model_dir: str) -> Column:
+    """exp of the calendar least-squares model of ln(count). It is fitted to the
+    rentals in ``base_dir`` at the first start and read from ``model_dir`` at later
+    ones, so that a restart doesn't change the forecasts."""
+    fitted, fit = models.saved_linear(spark, model_dir, recipes.calendar(),
+                                      lambda: linear_models.calendar_log_ols(spark, base_dir)[1:])
+    return F.exp(common.score(None, fitted, fit))
+
+
 def scored_stream(requests: DataFrame, prediction: Column) -> DataFrame:
     return requests.select("request_id", cal.format_time("datetime").alias("datetime"),
                            prediction.cast("double").alias("count"))
