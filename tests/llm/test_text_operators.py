@@ -183,6 +183,29 @@ def test_text_after_a_licence_tag_is_ignored(documents):
                    ("mit", True), ("", None)]
 
 
+@pytest.mark.parametrize("text, labels, accepted", [
+    ("SPDX-License-Identifier: TODO", "", None), ("SPDX-License-Identifier: see LICENSE", "", None),
+    ("SPDX-License-Identifier: BSD-3-Clause", "bsd,bsd-3-clause", True), ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2.0-or-later", False),
+    ("SPDX-License-Identifier: CC-BY-NC-SA-4.0 OR MIT", "cc-by,cc-by-nc,cc-by-nc-sa-4.0,mit", True), ("under the BSD license", "bsd", None),
+    ("Creative Commons Attribution-ShareAlike", "cc-by,cc-by-sa", None)])
+def test_only_known_licences_are_labels(documents, text, labels, accepted):
+    found = license_scan.scan_licences(documents([text])).first()
+    assert (found.labels, found.accepted) == (labels, accepted) and (found.score > 0) == bool(labels)
+
+
+@pytest.mark.parametrize("words, kept", [
+    ("நீங்கள் எப்படி இருக்கிறீர்கள் வீட்டில் மழை பெய்தது குழந்தை பள்ளிக்கு சென்றது மகிழ்ச்சி", True),
+    ("मैं किताब पढ़ती हूँ और बच्चे बगीचे में खेलते हैं", True),
+    ("今天天气很好我们一起去公园散步。 她昨天买了三本关于历史的新书。 孩子们在学校里学习画画和唱歌。 火车晚点了所以他很晚才回到家。 "
+     "这家餐馆的面条又便宜又好吃。 春天的时候山上开满了各种野花。", True),
+    ("12345 67890 24680 13579 11223 44556 77889 99001", False)])
+def test_quality_of_scripts(documents, words, kept):
+    """Words or sentences that are made up for the test, in chance order."""
+    order = np.random.default_rng(5).choice(words.split(), 60)
+    row = quality_rules.judge(documents([" ".join(order)])).first()
+    assert (row.base_failed, row.kept) == (False, kept)
+
+
 def test_quality_counts_equal_plain_counts(documents):
     texts = [*ODD_TEXTS, " ".join(words_of(5, 400)), " ".join(words_of(6, 300, 8)), "# | x\n# | x\n \n# | y " * 20,
              " ".join(words_of(7, 60)) + "\n" + " ".join(words_of(7, 60))]

@@ -33,7 +33,33 @@ NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "all rights reserved": "all-rights-reserved",
+    "academic free license": "afl",
+    "apache licence": "apache",
+    "artistic license": "artistic",
+    "boost software license": "bsl",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "bsd licence": "bsd",
+    "bsd license": "bsd",
+    "common development and distribution license": "cddl",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons zero": "cc0",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "isc license": "isc",
+    "mit licence": "mit",
+    "zlib license": "zlib",
 }
+#: Licences that identifiers name, without version and variant.
+IDENTIFIERS = frozenset("""0bsd afl agpl apache apsl artistic beerware blueoak bsd bsl busl cc-by cc-by-nc cc-by-nc-nd cc-by-nc-sa
+    cc-by-nd cc-by-sa cc0 cddl cecill cecill-b cecill-c cpl ecl epl eupl fsfap gfdl gpl hpnd isc lgpl lppl mit mit-0 mpl ms-pl
+    ms-rl mulanpsl ncsa odbl odc-by ofl openssl osl php postgresql psf python ruby sleepycat sspl unicode unlicense upl vim w3c wtfpl x11
+    zlib zpl""".split())
+#: What may follow in an identifier: a version and a variant.
+VERSION = re.compile(r"(?:-v?\d[\w.]*)(?:-[a-z][\w-]*)?\+?$|\+$")
 TAG = "spdx license identifier"
 #: Licences accepted by default when an expression is evaluated.
 ACCEPTED = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by-4.0", "unlicense"})
@@ -97,6 +123,11 @@ def leading_expression(text: str) -> str:
     return text[:end]
 
 
+def is_identifier(symbol: str) -> bool:
+    """Whether a lower-case symbol names a known licence, or one by reference to a file."""
+    return symbol in IDENTIFIERS or VERSION.sub("", symbol) in IDENTIFIERS or symbol.startswith("licenseref-")
+
+
 def is_accepted(postfix: list[str], accepted: frozenset[str]) -> bool:
     """Whether the accepted licences satisfy an expression. An exception
     ("with") only adds permissions, so its licence decides."""
@@ -155,8 +186,10 @@ def scan(text: str | None, automaton, accepted: frozenset[str] = ACCEPTED) -> tu
     if tagged:
         tags = (TAG_END.split(rest, maxsplit=1)[0] for rest in TAG_START.split(text)[1:])
         for postfix in filter(None, map(to_postfix, map(leading_expression, tags))):
-            labels |= licences_of(postfix)
-            verdict = verdict is not False and is_accepted(postfix, accepted)
+            named = set(filter(is_identifier, licences_of(postfix)))
+            if named:
+                labels |= named
+                verdict = verdict is not False and is_accepted(postfix, accepted)
     score = 1.0 if verdict is not None else 1 - 0.5 ** (2 * len(base) + len(labels - base))
     return (len(words), len(starts), starts[0] if starts else None, starts[-1] if starts else None,
             ",".join(sorted(base)), ",".join(sorted(labels)), score, verdict)
@@ -167,7 +200,7 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row per document: ``n_words``; ``n_base``, ``first_word`` and
     ``last_word`` (count, first and last place of licence names, in words from
     0); ``base_labels`` (licences named) and ``labels`` (also from notices and
-    tags), sorted and joined by commas; ``score`` (1 for a tag, else higher the
+    tags), sorted and joined by commas; ``score`` (1 for a tag with a known licence, else higher the
     more labels); ``accepted`` (whether all tag expressions are satisfied by the
     ``accepted`` licences; null without one).
 

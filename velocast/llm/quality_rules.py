@@ -19,6 +19,8 @@ from velocast.llm.batches import hashed_share, written
 SAMPLE_ROWS = 2000
 WHITE_SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def rules(text: str = "text") -> dict[str, Column]:
@@ -27,8 +29,11 @@ def rules(text: str = "text") -> dict[str, Column]:
     return {
         "symbols": F.col("n_symbols") > 0.1 * words,
         "repeated lines": F.col("n_dup_lines") > 0.4 * F.size(F.split(text, "\n")),
-        "word length": ~F.col("word_chars").between(2.5 * words, 12 * words),
-        "few letters": F.length(F.regexp_replace(text, r"[^\p{L}]", "")) < 0.6 * F.col("word_chars"),
+        # The length between spaces says nothing about a text that is mostly written without them.
+        "word length": ~F.col("word_chars").between(2.5 * words, 12 * words)
+        & (F.length(F.regexp_replace(text, UNSPACED, "")) > F.length(text) - 0.5 * F.col("word_chars")),
+        # Many scripts write vowels as marks on letters.
+        "few letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]", "")) < 0.6 * F.col("word_chars"),
         "few different words": F.size(F.array_distinct(F.split(F.lower(text), r"\s+"))) < 0.1 * words,
     }
 
@@ -53,20 +58,26 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
     }).withColumn("n_words", F.size("words").cast("long"))
     # A window's hash and its place share one number: the place has just the
-    # bits it needs. Sorted, equal windows are neighbours.
+    # bits it needs. Sorted, equal windows are neighbours. As long texts leave the
+    # hash fewer bits, neighbours with equal ones are compared by their words.
     place_bits = F.length(F.bin("n_words")).cast("int")
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0)))
     windows = counted.withColumn("bits", place_bits).withColumn("windows", F.when(F.col("n_words") >= 3, F.array_sort(
         F.transform(starts, lambda i: F.call_function("shiftleft", F.xxhash64(
             F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)), F.col("bits")).bitwiseOR(i.cast("long"))))))
 
+    def place(x: Column) -> Column:
+        return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1)
+
     def same(a: Column, b: Column) -> Column:
-        return F.call_function("shiftright", a.bitwiseXOR(b), F.col("bits")) == 0
+        def window(x: Column) -> Column:
+            return F.slice("words", place(x).cast("int") + 1, 3)
+
+        return (F.call_function("shiftright", a.bitwiseXOR(b), F.col("bits")) == 0) & (window(a) == window(b))
 
     repeated = windows.withColumn("repeated", F.filter("windows", lambda x, k: F.coalesce(
         same(x, F.get("windows", k - 1)), F.lit(False)) | F.coalesce(same(x, F.get("windows", k + 1)), F.lit(False))))
-    places = repeated.withColumn("repeated", F.transform("repeated", lambda x: x.bitwiseAND(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1)))
+    places = repeated.withColumn("repeated", F.transform("repeated", place))
     covered = F.array_distinct(F.concat("repeated", F.transform("repeated", lambda x: x + 1),
                                         F.transform("repeated", lambda x: x + 2)))
     return (places.withColumn("n_repeat_words", F.coalesce(F.when(F.size("repeated") > 0, F.size(covered)),
