@@ -1,8 +1,9 @@
 """Exact nearest vectors by integer inner product.
 
-Candidates are dealt into shards of bounded size. Every query goes to every
-shard, in blocks: a tile of scores is one matrix product, of which only each
-query's best are kept. The short lists then merge in a tree of rounds.
+Candidates are dealt into shards of bounded size, few enough that the queries'
+copies stay about as large as the table. Every query goes to every shard, in
+blocks: a tile of scores is one matrix product, of which only each query's best
+are kept. The short lists then merge in a tree of rounds.
 """
 
 from __future__ import annotations
@@ -12,30 +13,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Candidates in a shard, queries in a tile, and lists merged at a time.
-SHARD_ROWS, TILE_QUERIES, FAN_IN = 8192, 512, 16
-#: Integers up to this size are exact as doubles.
-EXACT = 2 ** 53
+#: Candidates that a shard has at least, the bytes that it has at most, scores in a tile, and lists merged at a time.
+SHARD_ROWS, SHARD_BYTES, TILE_SCORES, FAN_IN = 8192, 128 * 2 ** 20, 4 * 2 ** 20, 16
+#: Integers up to these sizes are exact as floats and as doubles.
+EXACT_FLOAT, EXACT = 2 ** 24, 2 ** 53
 
 
 def quantised(vectors: np.ndarray) -> np.ndarray:
-    """floor(256 * x) of each component."""
-    return np.floor(vectors.astype(np.float64) * 256)
+    """floor(256 * x) of each component, as floats where these are exact."""
+    out = np.floor(vectors.astype(np.float64) * 256)
+    return out.astype(np.float32) if np.abs(out).max(initial=0) < EXACT_FLOAT else out
 
 
-def tile_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products as 64-bit integers."""
-    largest = np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * max(1, queries.shape[1])
-    if largest < EXACT:
-        return (queries @ candidates.T).astype(np.int64)
+def shard_count(rows: int, queries: int, dims: int) -> int:
+    """As many shards as the queries can be copied to without outgrowing the
+    table, or as many as the shards' size asks for."""
+    by_copies = min(rows // SHARD_ROWS, rows // max(1, queries))
+    return max(1, by_copies, -(-rows * dims * 4 // SHARD_BYTES))
+
+
+def longest(vectors: np.ndarray) -> float:
+    """Length of the longest vector."""
+    return float(np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64).max(initial=0)))
+
+
+def tile_scores(queries: np.ndarray, candidates: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products as 64-bit integers. ``largest`` is the length of the longest
+    candidate. No sum of some of a product's terms exceeds the two lengths' product."""
+    bound = 1.001 * longest(queries) * largest
+    if bound < EXACT:
+        kind = np.float32 if bound < EXACT_FLOAT else np.float64
+        return (queries.astype(kind, copy=False) @ candidates.astype(kind, copy=False).T).astype(np.int64)
     return queries.astype(np.int64) @ candidates.T.astype(np.int64)
 
 
 def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 largest: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best candidates: query ids, candidate ids, scores.
     ``ids`` ascend, so that ties go to the smaller id."""
-    scores = tile_scores(queries, candidates)
+    scores = tile_scores(queries, candidates, largest)
     out = []
     for query, row in zip(query_ids, scores):
         # One more than k, as the query's own row may be among them.
@@ -66,7 +82,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", ve
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     rows = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("id"), x.alias("x"), is_query.alias("query")).where(
         F.col("id").isNotNull() & (F.size("x") > 0) & ~bad).dropDuplicates(["id", "x"])
-    shards = -(-max(1, rows.count()) // SHARD_ROWS)
+    shards = shard_count(*rows.agg(F.count("*"), F.count_if("query"), F.coalesce(F.max(F.size("x")), F.lit(0))).first())
     candidates = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards).cast("long")).alias("shard"), F.size("x").alias("dims"),
                              F.lit(0).alias("part"), "id", "x")
     queries = rows.where("query").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
@@ -74,7 +90,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", ve
 
     def tiles(batches):
         """A shard's candidates come first, then its queries, both by id."""
-        shard, held, ids, matrix = None, [], None, None
+        shard, held, ids, matrix, largest = None, [], None, None, 0.0
         for batch in batches:
             keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
             changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
@@ -91,11 +107,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", ve
                     continue
                 if held:
                     ids, matrix = (np.concatenate(x) for x in zip(*held))
-                    held = []
+                    held, largest = [], longest(matrix)
                 if matrix is None:
                     continue  # no candidate of this shard has the queries' length
-                for i in range(0, len(rows), TILE_QUERIES):
-                    found = best_of_tile(own_ids[i:i + TILE_QUERIES], own[i:i + TILE_QUERIES], ids, matrix, k)
+                tile = max(1, TILE_SCORES // len(ids))
+                for i in range(0, len(rows), tile):
+                    found = best_of_tile(own_ids[i:i + tile], own[i:i + tile], ids, matrix, largest, k)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(found[0]), shard[0])), *map(pa.array, found)],
                         ["shard", "query_id", "vec_id", "score"])
