@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections import Counter, defaultdict
+from array import array
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +27,8 @@ GRAM_SIZES = (4, 3, 2, 1)
 #: Documents that a model is fitted on, how many of each language it takes at
 #: least, and the most frequent words it keeps per language.
 SAMPLE_ROWS, LANGUAGE_ROWS, WORDS_KEPT = 3000, 300, 20_000
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and scores of words by language, that a worker remembers before it starts afresh.
+REMEMBERED, REMEMBERED_SCORES = 400_000, 20_000_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -64,6 +66,38 @@ def sample(labelled: DataFrame, doc_id: str, lang: str, rows: int) -> DataFrame:
     return labelled.where(F.pmod(F.xxhash64(doc_id), F.lit(parts)) < F.create_map(*limits)[F.col(lang)])
 
 
+class Terms:
+    """Log frequencies of words (``size`` 0) or n-grams per language. Only the
+    languages that have a term are stored with it."""
+
+    def __init__(self, words: pd.DataFrame, codes: list[str], size: int):
+        places = {code: i for i, code in enumerate(codes)}
+        self.rows: dict[str, int] = {}
+        self.n_codes = len(codes)
+        keys, counts = array("q"), array("d")
+        for code, word, n in zip(words["code"], words["word"], words["n"]):
+            for term in grams(word, size) if size else [word]:
+                keys.append(self.rows.setdefault(term, len(self.rows)) * len(codes) + places[code])
+                counts.append(n)
+        pairs, back = np.unique(np.array(keys), return_inverse=True)
+        n, (row, self.codes) = np.bincount(back, counts), np.divmod(pairs, len(codes))
+        totals = np.maximum(np.bincount(self.codes, n, len(codes)), 1)
+        self.begins = np.searchsorted(row, np.arange(len(self.rows) + 1))
+        self.weights = np.log(n / totals[self.codes]).astype(np.float32)
+        # A term that a language lacks counts as half an occurrence in the one with the most text,
+        # so that a language with little text isn't taken for all that has unknown terms.
+        self.unknown = np.float32(np.log(0.5 / totals.max()))
+
+    def of(self, terms: list[str]) -> np.ndarray:
+        """Log frequencies of the known ones of ``terms``, a row each."""
+        found = [r for r in map(self.rows.get, terms) if r is not None]
+        out = np.full((len(found), self.n_codes), self.unknown)
+        for i, r in enumerate(found):
+            own = slice(self.begins[r], self.begins[r + 1])
+            out[i, self.codes[own]] = self.weights[own]
+        return out
+
+
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
         sample_rows: int = SAMPLE_ROWS, words_kept: int = WORDS_KEPT) -> dict:
     """Learn a model from labelled documents.
@@ -78,25 +112,7 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     kept = (count_words(sample(labelled, doc_id, lang, sample_rows), text, lang).withColumn("place", place)
             .where(F.col("place") <= words_kept).select("code", "word", "n").toPandas())
     codes = sorted(set(kept["code"]))
-    if not codes:
-        return {"codes": [], "rows": {}, "weights": np.zeros((0, 0)), "unknown": {}}
-    weights: list[np.ndarray] = []
-    unknown: dict[int, float] = {}
-    rows: dict[int, dict[str, int]] = {}
-    for size in (0, *GRAM_SIZES):
-        counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(codes)))
-        for code, word, n in zip(map(codes.index, kept["code"]), kept["word"], kept["n"]):
-            for term in grams(word, size) if size else [word]:
-                counts[term][code] += n
-        table = np.array([*counts.values()]).reshape(-1, len(codes))
-        # A term that a language lacks counts as half an occurrence in the one with the most text,
-        # so that a language with little text isn't taken for all that has unknown terms.
-        totals = np.maximum(table.sum(axis=0), 1)
-        weights.append(np.log(np.maximum(table / totals, 0.5 / totals.max())).astype(np.float32))
-        unknown[size] = np.float32(np.log(0.5 / totals.max()))
-        begin = sum(map(len, rows.values()))
-        rows[size] = {term: begin + i for i, term in enumerate(counts)}
-    return {"codes": codes, "rows": rows, "weights": np.concatenate(weights), "unknown": unknown}
+    return {"codes": codes, "terms": {size: Terms(kept, codes, size) for size in (0, *GRAM_SIZES)} if codes else {}}
 
 
 class Scorer(dict):
@@ -104,7 +120,8 @@ class Scorer(dict):
 
     def __init__(self, model: dict):
         super().__init__()
-        self.rows, self.weights, self.unknown = model["rows"], model["weights"], model["unknown"]
+        self.terms = model["terms"]
+        self.most = min(REMEMBERED, REMEMBERED_SCORES // max(1, len(model["codes"])))
         self.scores = np.zeros((1024, len(model["codes"])), np.float32)
         #: Languages that each word could be of: those that know it or, for an unseen word, most of its n-grams.
         self.fits = np.zeros(self.scores.shape, bool)
@@ -114,25 +131,20 @@ class Scorer(dict):
         if place == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
             self.fits = np.concatenate([self.fits, np.zeros_like(self.fits)])
-        known = self.rows[0].get(word)
-        if known is not None:
-            self.scores[place] = self.weights[known]
-            self.fits[place] = self.weights[known] > self.unknown[0]
+        for size in (0, *GRAM_SIZES):
+            terms = self.terms[size]
+            found = terms.of(grams(word, size) if size else [word])
+            if len(found):
+                self.scores[place], self.fits[place] = found.mean(axis=0), (found > terms.unknown).mean(axis=0) > 0.5
+                break
         else:
-            for size in GRAM_SIZES:
-                found = [r for r in map(self.rows[size].get, grams(word, size)) if r is not None]
-                if found:
-                    self.scores[place] = self.weights[found].mean(axis=0)
-                    self.fits[place] = (self.weights[found] > self.unknown[size]).mean(axis=0) > 0.5
-                    break
-            else:
-                self.scores[place], self.fits[place] = 0, False
+            self.scores[place], self.fits[place] = 0, False
         self[word] = place
         return place
 
     def mean(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Mean score of the words per language, and their rows in ``fits``."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.most:
             self.clear()
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.scores[places].mean(axis=0, dtype=np.float64), places
