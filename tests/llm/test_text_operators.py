@@ -338,7 +338,19 @@ def test_clauses_decide_toxicity(documents):
     assert got[:6] == [1, 0, 0, 0, 1, 0] and not any(got[6:])  # reports don't add up with length
     empty = documents([])
     labels = empty.selectExpr("doc_id", "0 AS toxic")
-    assert toxicity.fit(empty, labels) == {"insults": {}, "weights": toxicity.PRIOR}
+    assert toxicity.fit(empty, labels) == {"insults": {}, "threats": {}, "weights": toxicity.PRIOR}
+
+
+def test_threats_are_learned_from_labels(documents):
+    """Made-up sentences. The word is harmless unless it is aimed at somebody."""
+    own = [" ".join(words_of(i, 30)) for i in range(240)]
+    docs = documents([f"{t}. I will shoot you" if i % 4 == 0 else f"{t}. We shoot a film" if i % 4 == 1 else f"{t}. We meet you"
+                      for i, t in enumerate(own)])
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    assert "shoot" in model["threats"] and "shoot" not in model["insults"]
+    texts = ["They want to shoot him", "We shoot films", "Nobody will shoot you", "We meet you"]
+    got = toxicity.score_documents(documents(texts), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in got] == [1, 0, 0, 0]
 
 
 @pytest.mark.parametrize("text, toxic", [

@@ -7,8 +7,9 @@ before. They are composed into a single machine. Another one reads from the
 end of the clause and marks threats whose target follows. Each mark has a
 weight, and a document's score combines those of its matched clauses.
 
-Labelled documents extend the lexicon by words and word beginnings that set
-toxic documents apart, and they set the weights.
+Labelled documents extend the lexicon: by words and word beginnings that set
+toxic documents apart, which become insults, and by words that do so only where
+they are aimed at somebody, which become threats. They also set the weights.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -116,16 +118,17 @@ def clause_machines() -> tuple[Transducer, Transducer]:
 class Grammar:
     """Finds and weighs the clauses of a text that hold an insult or threat."""
 
-    def __init__(self, insults: dict[str, float], weights: dict[str, float] = PRIOR):
+    def __init__(self, insults: dict[str, float], weights: dict[str, float] = PRIOR, threats: dict[str, float] | None = None):
         """``insults``: learned words, or word beginnings that end in ``*``, and
-        how surely each is one. ``weights``: chances by mark."""
+        how surely each is one. ``threats``: the same for words that threaten.
+        ``weights``: chances by mark."""
         import ahocorasick
 
         self.classes = {word: kind for kind, words in WORDS.items() for word in words.split()}
-        self.insults, self.weights = insults, weights
+        self.insults, self.weights, self.threats = insults, weights, threats or {}
         self.forwards, self.backwards = clause_machines()
         self.finder = ahocorasick.Automaton()
-        for word in [*(w for w, kind in self.classes.items() if kind in ("insult", "threat")), *insults]:
+        for word in [*(w for w, kind in self.classes.items() if kind in ("insult", "threat")), *insults, *self.threats]:
             self.finder.add_word(word.rstrip("*"), len(word.rstrip("*")))
         self.finder.make_automaton()
 
@@ -135,7 +138,9 @@ class Grammar:
             return self.classes[word], 1.0
         keys = [word, *(f"{word[:n]}*" for n in BEGINNINGS)]
         sure = max((self.insults.get(k, 0.0) for k in keys))
-        return ("insult", sure) if sure else ("other", 1.0)
+        if sure:
+            return "insult", sure
+        return ("threat", self.threats[word]) if word in self.threats else ("other", 1.0)
 
     def clauses(self, text: str) -> list[tuple[str, float]]:
         """The mark of each insult or threat and the chance that it is toxic. A
@@ -200,16 +205,30 @@ def word_terms(text: str) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in BEGINNINGS if len(w) >= n}
 
 
-def learn_insults(sample: DataFrame) -> dict[str, float]:
-    """Words and beginnings that set toxic documents apart, with the share of
-    toxic ones among the documents that hold them.
+def aimed_words(text: str) -> set[str]:
+    """Words that stand so shortly before somebody that they could be threats."""
+    classes = {word: kind for kind, words in WORDS.items() for word in words.split()}
+    found = set()
+    for clause in CLAUSE_END.split(text.lower()):
+        left = 0  # words within reach of the target read last
+        for word in reversed(WORD.findall(clause)):
+            kind = classes.get(word)
+            if kind is None and left > 0:
+                found.add(word)
+            left = TARGET_REACH if kind in ("target", "addressee") else 0 if kind == "link" else left - 1
+    return found
+
+
+def telling_terms(sample: DataFrame, terms_of: Callable[[str], set[str]]) -> dict[str, float]:
+    """Terms that set toxic documents apart, with the share of toxic ones among
+    the documents that hold them.
 
     A term is taken if its share of toxic documents is high, and too far above
     the sample's share to be one of the chance finds among all terms.
     """
-    counts = written(counts_by_label(sample, lambda: word_terms), "term-counts")
+    counts = written(counts_by_label(sample, lambda: terms_of), "term-counts")
     toxic, total, terms = *sample.agg(F.sum("toxic"), F.count("*")).first(), counts.count()
-    if not toxic or toxic == total:
+    if not toxic or toxic == total or not terms:
         return {}
     n, base = F.col("toxic") + F.col("other"), toxic / total
     share = F.col("toxic") / n
@@ -222,13 +241,14 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
         sample_rows: int = SAMPLE_ROWS) -> dict:
-    """Learn insults and weights from about ``sample_rows`` labelled documents
+    """Learn insults, threats and weights from about ``sample_rows`` labelled documents
     (label 1: toxic). Without any, the starting lexicon and weights hold."""
     sample = labelled_sample(docs, labels, doc_id, text, label, sample_rows)
-    insults = learn_insults(sample)
+    insults = telling_terms(sample, word_terms)
+    threats = {word: sure for word, sure in telling_terms(sample, aimed_words).items() if word not in insults}
 
     def marks():
-        grammar = Grammar(insults)
+        grammar = Grammar(insults, threats=threats)
         return lambda text: [mark for mark, _ in grammar.clauses(text)]
 
     seen = {r.term: r for r in counts_by_label(sample, marks).collect()}
@@ -236,7 +256,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     for mark, prior in PRIOR.items():
         toxic, other = (seen[mark].toxic, seen[mark].other) if mark in seen else (0, 0)
         weights[mark] = (toxic + PRIOR_DOCUMENTS * prior) / (toxic + other + PRIOR_DOCUMENTS)
-    return {"insults": insults, "weights": weights}
+    return {"insults": insults, "threats": threats, "weights": weights}
 
 
 def score_documents(docs: DataFrame, model: dict, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -248,7 +268,7 @@ def score_documents(docs: DataFrame, model: dict, text: str = "text", keep: list
     have score 0.
     """
     def start():
-        grammar = Grammar(model["insults"], model["weights"])
+        grammar = Grammar(model["insults"], model["weights"], model.get("threats"))
 
         def one(value):
             surest: dict[str, float] = {}
