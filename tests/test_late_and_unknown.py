@@ -4,7 +4,6 @@ All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,23 +41,35 @@ def test_later_merges_keep_earlier_uploads(spark, small_dir, tmp_path):
     assert sorted(r["count"] for r in added.collect()) == [2, 3]
 
 
-def test_interrupted_rewrite_loses_no_month(spark, small_dir, tmp_path, monkeypatch):
-    """The old months are gone and the new ones not yet there when the merge stops."""
-    folder = tmp_path / "history"
-    feed_upsert.initialise(tables.load(spark, small_dir, tables.RENTALS), str(folder))
+def test_interrupted_merge_leaves_the_history_readable(spark, small_dir, tmp_path, monkeypatch):
+    """The merged months are written, but the merge stops before it is complete."""
+    folder = str(tmp_path / "history")
+    rentals = tables.load(spark, small_dir, tables.RENTALS)
+    feed_upsert.initialise(rentals, folder)
 
-    def cut_off(months, _):
-        for r in months.select("month").distinct().collect():
-            shutil.rmtree(folder / f"month={r.month}")
+    def cut_off(*_):
         raise OSError("cut off")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
-        patch.setattr(feed_upsert, "_write_months", cut_off)
-        feeds.rental_history_upsert(spark, small_dir, str(folder))
-    got, want = feeds.rental_history_upsert(spark, small_dir, str(folder)), feeds.merged_history(spark, small_dir)
+        patch.setattr(feed_upsert._Folder, "mark", cut_off)
+        feeds.rental_history_upsert(spark, small_dir, folder)
+    before = feed_upsert.read_history(spark, folder)
+    assert before.count() == rentals.select("station_id", "datetime").distinct().count()
+    assert before.where("source = 'feed'").count() == 0
+    got, want = feeds.rental_history_upsert(spark, small_dir, folder), feeds.merged_history(spark, small_dir)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_history_can_start_without_rentals(spark, small_dir, tmp_path):
+    rentals, stations = (tables.load(spark, small_dir, t) for t in (tables.RENTALS, tables.STATIONS))
+    folder = str(tmp_path / "history")
+    feed_upsert.initialise(rentals.limit(0), folder)
+    assert feed_upsert.read_history(spark, folder).count() == 0
+    lines = upload(spark, 1, f"2026-01-01 10:00:00,{stations.first().station_id},1,0,1,1,10,10,50,5,1,2,3")
+    feed_upsert.merge_records(feed.valid_records(feed.validate(lines, stations), with_system=True), folder)
+    assert [r["count"] for r in feed_upsert.current_history(spark, folder).collect()] == [3]
+
+
 def test_files_that_land_late_are_not_dropped(spark, small_dir, tmp_path):
     rentals, requests = (tables.load(spark, small_dir, t) for t in (tables.RENTALS, tables.REQUESTS))
     for name, table, start in (("rentals", rentals, daily_totals.start),

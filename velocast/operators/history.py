@@ -50,9 +50,10 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-HISTORY_COLUMNS = ["station_id", "datetime", "system_id", "season", "holiday", "workingday",
-                   "weather", "temp", "atemp", "humidity", "windspeed", "casual", "registered",
-                   "count", "arrived_at", "source", "rec_id", "upload_id", "line_no"]
+HISTORY_SCHEMA = """station_id long, datetime timestamp_ntz, system_id long, season int, holiday int, workingday int,
+    weather int, temp double, atemp double, humidity double, windspeed double, casual long, registered long, count long,
+    arrived_at timestamp_ntz, source string, rec_id long, upload_id long, line_no int"""
+HISTORY_COLUMNS = [column.split()[0] for column in HISTORY_SCHEMA.split(",")]
 
 
 def history_candidates(rentals: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def feed_quarantine(spark: SparkSession, base_dir: str,
     table when ``output`` is given."""
     out = feed.quarantined(_validated(spark, base_dir))
     if output:
-        out.write.mode("overwrite").parquet(output)
+        out.write.parquet(output)
     return out
 
 
@@ -46,7 +46,7 @@ def rental_history_upsert(spark: SparkSession, base_dir: str,
 
     Without ``history_dir`` the merged history is returned as a DataFrame.
     With it, the history table there (started from the rental records if it
-    does not exist) is updated in place, month partitions at a time, and
+    does not exist) gets new versions of the months they touch, and
     invalid lines are first written to ``quarantine_dir`` when given."""
     if history_dir is None:
         return merged_history(spark, base_dir)
@@ -54,9 +54,9 @@ def rental_history_upsert(spark: SparkSession, base_dir: str,
     feed_upsert.initialise(tables.load(spark, base_dir, tables.RENTALS), history_dir)
     validated = _validated(spark, base_dir)
     if quarantine_dir:
-        feed.quarantined(validated).write.mode("overwrite").parquet(quarantine_dir)
+        feed.quarantined(validated).write.parquet(quarantine_dir)
     feed_upsert.merge_records(feed.valid_records(validated, with_system=True), history_dir)
-    return spark.read.parquet(history_dir).drop(feed_upsert.MONTH).select(*history.HISTORY_COLUMNS)
+    return feed_upsert.read_history(spark, history_dir)
 
 
 def feed_upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:

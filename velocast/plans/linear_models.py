@@ -396,7 +396,7 @@ def elastic_net_grid_cv_metrics(spark: SparkSession, base_dir: str,
     candidate is written there too, for stacking."""
     *_, wide, heldout = _grid_metrics(spark, base_dir)
     if heldout_output:
-        heldout.write.mode("overwrite").parquet(heldout_output)
+        heldout.write.parquet(heldout_output)
     return _long(wide, ["penalty", "mixture", "fold"])
 
 
@@ -407,7 +407,7 @@ def tuned_elastic_net_forecast(spark: SparkSession, base_dir: str,
     recipe, train, fitted, names, cols, shift, fs, grid, wide, _ = _grid_metrics(spark, base_dir)
     tuning = materialize(_long(wide, ["candidate", "penalty", "mixture", "fold"]))
     if tuning_output:
-        tuning.write.mode("overwrite").parquet(tuning_output)
+        tuning.write.parquet(tuning_output)
     means = (tuning.where(F.col("metric") == "rmse").groupBy("candidate", "penalty", "mixture")
              .agg(F.avg("estimate").alias("mean_rmse")))
     best = means.orderBy("mean_rmse", "penalty", "mixture").first()
@@ -459,7 +459,7 @@ def ols_out_of_fold_predictions(spark: SparkSession, base_dir: str,
     without its fold; persisted to the checkpoint folder (or ``output``)."""
     out = _oof(spark, base_dir)
     if output:
-        out.write.mode("overwrite").parquet(output)
+        out.write.parquet(output)
         return spark.read.parquet(output)
     return materialize(out)
 

@@ -49,10 +49,10 @@ def read_declared_csv(spark: SparkSession, path: str, schema: T.StructType, null
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               sort_by: list[str] | None = None) -> None:
-    """Headed, comma-delimited output.  By default every partition writes its
+    """Headed, comma-delimited output to a new folder.  By default every partition writes its
     own part file; ``single_file`` sorts globally and writes one part, which
     is only sensible for small results."""
     out = df
     if single_file:
         out = out.orderBy(*(sort_by or out.columns[:1])).coalesce(1)
-    out.write.mode("overwrite").option("header", "true").option("sep", ",").csv(path)
+    out.write.option("header", "true").option("sep", ",").csv(path)

@@ -3,8 +3,9 @@
 Each micro-batch holds whole uploads.  Its lines are validated against the
 station table; invalid data lines go to the quarantine table (one folder per
 batch), valid records are merged into the history table.  The history is
-partitioned by month and only the months a batch touches are rewritten, with
-dynamic partition overwrite.  The merge keeps, per station-hour, the latest
+partitioned by month.  A merge writes the months it touches as a new version
+beside the old ones, and readers take each month's latest complete version, so
+they never miss one.  The merge keeps, per station-hour, the latest
 arrival (ties to an upload over the history, then larger upload id, line
 number and record id); it is idempotent, so a batch re-run after a restart
 leaves the history as it was.
@@ -12,8 +13,6 @@ leaves the history as it was.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +32,6 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.trunc(F.to_date("datetime"), "month"))
 
 
-def _write_months(df: DataFrame, history_dir: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(history_dir))
-
-
 class _Folder:
     """A folder of any store that Spark can reach, with empty marker files."""
 
@@ -58,29 +52,37 @@ class _Folder:
         return sorted(s.getPath().toString() for s in self.files.listStatus(self.path_of(self.path)))
 
 
-def initialise(rentals: DataFrame, history_dir: str) -> None:
-    """Start the history table from the rental records, once.  A marker file
-    beside the months, written last, says that this is done."""
-    folder = _Folder(rentals.sparkSession, history_dir)
-    if folder.has("_initialised"):
-        return
-    start = history.merge_latest(history.history_candidates(rentals))
-    _write_months(_with_month(start), history_dir)
-    folder.mark("_initialised")
+def month_folders(spark: SparkSession, history_dir: str) -> dict[str, str]:
+    """The folder of each month's latest complete version, by the month's first day."""
+    latest = {}
+    for version in _Folder(spark, history_dir).children():  # in ascending order
+        folder = _Folder(spark, version)
+        if folder.has("_complete"):
+            latest |= {path.rpartition("=")[2]: path for path in folder.children() if f"/{MONTH}=" in path}
+    return latest
 
 
-def _rewrites(history_dir: str) -> str:
-    """Where merged months are kept until they have replaced the old ones."""
-    return f"{history_dir.rstrip('/')}.rewrites"
+def write_version(df: DataFrame, history_dir: str) -> None:
+    """Write the months of ``df`` as a new version.  It counts once its marker
+    file is there, so one that was cut off is ignored."""
+    spark = df.sparkSession
+    number = max((int(v.rpartition("=")[2]) for v in _Folder(spark, history_dir).children()), default=0) + 1
+    folder = _Folder(spark, f"{history_dir.rstrip('/')}/version={number:08d}")
+    _with_month(df).write.partitionBy(MONTH).parquet(folder.path)
+    folder.mark("_complete")
 
 
-def finish_interrupted(spark: SparkSession, history_dir: str) -> None:
-    """Write months again whose replacement was cut off, from their kept copy."""
-    for path in _Folder(spark, _rewrites(history_dir)).children():
-        folder = _Folder(spark, path)
-        if folder.has("_complete") and not folder.has("_applied"):
-            _write_months(spark.read.parquet(path), history_dir)
-            folder.mark("_applied")
+def read_history(spark: SparkSession, history_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The history, or that of some months, by their first day."""
+    latest = month_folders(spark, history_dir)
+    paths = [path for month, path in latest.items() if months is None or month in months]
+    return spark.read.schema(history.HISTORY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], history.HISTORY_SCHEMA)
+
+
+def initialise(rentals: DataFrame, history_dir: str) -> None:
+    """Start the history table from the rental records, unless it has begun."""
+    if not month_folders(rentals.sparkSession, history_dir):
+        write_version(history.merge_latest(history.history_candidates(rentals)), history_dir)
 
 
 def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
@@ -91,25 +93,14 @@ def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
 
 
 def merge_records(records: DataFrame, history_dir: str) -> None:
-    """Merge valid upload records into the history table in place, rewriting
-    only the months they touch; merging the same records again changes
-    nothing.  The merged months are first written beside the history, so a
-    crash while they replace the old ones loses nothing: the next merge
-    completes the replacement."""
+    """Merge valid upload records into the history table, writing only the
+    months they touch; merging the same records again changes nothing.  One
+    merge may run at a time.  Older versions stay until the user removes them."""
     spark = records.sparkSession
-    finish_interrupted(spark, history_dir)
-    records = _with_month(records)
-    months = [r[MONTH] for r in records.select(MONTH).distinct().collect()]
-    if not months:
-        return
-    # A filter on the partition column, so that other months are not read.
-    current = spark.read.parquet(history_dir).where(F.col(MONTH).isin(months))
-    cands = current.drop(MONTH).unionByName(history.feed_candidates(records.drop(MONTH)))
-    copy = _Folder(spark, f"{_rewrites(history_dir)}/{uuid.uuid4().hex}")
-    _with_month(history.merge_latest(cands)).write.parquet(copy.path)
-    copy.mark("_complete")
-    _write_months(spark.read.parquet(copy.path), history_dir)
-    copy.files.delete(copy.path_of(copy.path), True)
+    months = [str(r[MONTH]) for r in _with_month(records).select(MONTH).distinct().collect()]
+    if months:
+        current = read_history(spark, history_dir, months)
+        write_version(history.merge_latest(current.unionByName(history.feed_candidates(records))), history_dir)
 
 
 def start(spark: SparkSession, source_dir: str, schema: T.StructType, stations: DataFrame,
@@ -126,4 +117,4 @@ def start(spark: SparkSession, source_dir: str, schema: T.StructType, stations:
 
 
 def current_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    return spark.read.parquet(history_dir).select(*OUTPUT_COLUMNS)
+    return read_history(spark, history_dir).select(*OUTPUT_COLUMNS)
