@@ -1,12 +1,13 @@
 """Daily rental totals per system, maintained from the rental feed as a stream.
 
 Records are accepted when they arrive at most seven days after their hour.
-State is kept per station and day: for each of its hours the accepted record
+State is kept per station and month: for each of its hours the accepted record
 with the latest arrival (ties to the larger record id).  A correction that
 arrives in time replaces the hour's record and the station-day's totals are
 emitted again.  Whether a record counts depends on its own times only, not on
-when its file lands, so state is kept for every station-day: at most 24 hours'
-records each.
+when its file lands, so state is kept for every month: at most 744 hours'
+records each.  Every update is a call of Python, and with months there are far
+fewer of them than with days.
 
 The output table holds one row per station-day and micro-batch in which it
 changed; the current totals are the latest row of each station-day, summed
@@ -16,6 +17,7 @@ per system and day.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -34,12 +36,9 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("system_id", T.LongType()), T.StructField("hours", T.LongType()),
     T.StructField("rentals", T.LongType())])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("system_id", T.LongType()),
-    T.StructField("hours", T.ArrayType(T.IntegerType())),
-    T.StructField("loaded", T.ArrayType(T.LongType())),
-    T.StructField("recs", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType()))])
+#: What is kept of an hour's record; ``hour`` counts from the start of the month.
+KEPT = ["hour", "system_id", "loaded", "rec_id", "count"]
+STATE_SCHEMA = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in KEPT])
 
 
 def accepted(df: DataFrame) -> DataFrame:
@@ -49,28 +48,29 @@ def accepted(df: DataFrame) -> DataFrame:
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    station_id, day = key
-    rows = [pdf[["system_id", "hour", "loaded_at", "rec_id", "count"]] for pdf in batches]
+    station_id, month = key
+    new = pd.concat(list(batches))
+    new["loaded"] = new["loaded_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    rows = new[KEPT]
     if state.exists:
-        system_id, hours, loaded, recs, counts = state.get
-        rows.append(pd.DataFrame({"system_id": system_id, "hour": hours, "loaded_at": pd.to_datetime(loaded),
-                                  "rec_id": recs, "count": counts}))
-    current = (pd.concat(rows).sort_values(["loaded_at", "rec_id"], kind="stable")
-               .drop_duplicates("hour", keep="last").sort_values("hour"))
-    system_id = int(current["system_id"].iloc[-1])
-    loaded_ns = current["loaded_at"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-    state.update((system_id, current["hour"].tolist(), loaded_ns.tolist(), current["rec_id"].tolist(),
-                  current["count"].tolist()))
-    yield pd.DataFrame({"station_id": [station_id], "day": [day], "system_id": [system_id],
-                        "hours": [len(current)], "rentals": [int(current["count"].sum())]})
+        rows = pd.concat([rows, pd.DataFrame(dict(zip(KEPT, state.get)))])
+    current = rows.sort_values(["hour", "loaded", "rec_id"]).drop_duplicates("hour", keep="last")
+    state.update(tuple(current[name].tolist() for name in KEPT))
+    changed = current[(current["hour"] // 24).isin(new["hour"] // 24)]
+    days = changed.groupby(changed["hour"] // 24).agg(
+        system_id=("system_id", "last"), hours=("hour", "size"), rentals=("count", "sum"))
+    yield pd.DataFrame({"station_id": station_id, "day": [month + timedelta(days=int(d)) for d in days.index],
+                        "system_id": days["system_id"].to_numpy(), "hours": days["hours"].to_numpy(),
+                        "rentals": days["rentals"].to_numpy()})
 
 
 def station_day_updates(records: DataFrame) -> DataFrame:
     """Streaming station-day totals from a stream of rental records."""
+    hour = (F.dayofmonth("datetime") - 1) * 24 + F.hour("datetime")
     s = accepted(records).select(
-        "station_id", "system_id", F.to_date("datetime").alias("day"),
-        F.hour("datetime").alias("hour"), "loaded_at", "rec_id", "count")
-    return s.groupBy("station_id", "day").applyInPandasWithState(
+        "station_id", "system_id", F.trunc(F.to_date("datetime"), "month").alias("month"),
+        hour.cast("long").alias("hour"), "loaded_at", "rec_id", "count")
+    return s.groupBy("station_id", "month").applyInPandasWithState(
         _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
