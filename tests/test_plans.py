@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from velocast.plans import exploration, linear_forecasts, linear_models
 
 
@@ -27,3 +29,21 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = exploration.weather_category_counts(spark, small_dir)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "temp" not in plan and "humidity" not in plan
+
+
+def test_station_quality_uses_more_tasks_for_a_larger_table(spark, medium_dir, tmp_path):
+    """A task's station-hours must not grow with the table, nor each row be copied per distinct count."""
+    rentals = spark.read.parquet(f"{medium_dir}/hourly_rentals.parquet")
+    rentals.repartition(6).write.parquet(f"{tmp_path}/hourly_rentals.parquet")
+    sizes = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.files.openCostInBytes": "100k"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        splits = spark.read.parquet(f"{tmp_path}/hourly_rentals.parquet").rdd.getNumPartitions()
+        plan = exploration.station_data_quality(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(station_id#\d+L, datetime#\d+, (\d+)\)", plan)]
+    assert splits >= 6 and tasks == [exploration.TASKS_A_SPLIT * splits] and "Expand" not in plan

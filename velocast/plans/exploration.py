@@ -437,6 +437,10 @@ FROM d GROUP BY 1, 2
 """
 
 
+#: Tasks that work on the station-hours of one split of the input, so that a task's rows don't grow with the table.
+TASKS_A_SPLIT = 8
+
+
 def _labelled_hours_before(c: str):
     """Hours on days 1-19 of each month strictly before the hour ``c``."""
     t = F.col(c)
@@ -449,12 +453,20 @@ def station_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station: volume, repeats, corrections, late arrivals, missing
     weather, zero hours, first and last hour, and missing labelled hours."""
     raw = common.rentals(spark, base_dir)
-    late = (_epoch_micros("loaded_at") - _epoch_micros("datetime")) > 24 * 3_600_000_000
-    per_hour = raw.groupBy("station_id", "datetime").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("rec_id").alias("records"),
-        F.countDistinct(F.when(late, F.col("rec_id"))).alias("late_records"),
-        F.max_by(F.struct("weather", "count"), F.struct("loaded_at", "rec_id")).alias("_cur"))
+    arrived = F.coalesce(_epoch_micros("loaded_at"), F.lit(-2**57))  # earlier than any time
+    late = F.coalesce(_epoch_micros("loaded_at") - _epoch_micros("datetime") > 24 * 3_600_000_000, F.lit(False))
+    no_weather, no_rentals = F.col("weather").isNull(), F.coalesce(F.col("count") == 0, F.lit(False))
+    # Numbers only: what a record's last delivery says of its hour is kept in the two lowest bits of its arrival.
+    narrow = raw.select("station_id", "datetime", "rec_id", late.cast("int").alias("late"),
+                        (arrived * 4 + no_weather.cast("long") * 2 + no_rentals.cast("long")).alias("last"))
+    dealt = narrow.repartition(TASKS_A_SPLIT * raw.rdd.getNumPartitions(), "station_id", "datetime")
+    per_record = dealt.groupBy("station_id", "datetime", "rec_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("late").alias("late"), F.max("last").alias("last"))
+    per_hour = per_record.groupBy("station_id", "datetime").agg(
+        F.sum("rows").alias("rows"),
+        F.count("rec_id").alias("records"),
+        F.count(F.when(F.col("late") == 1, F.col("rec_id"))).alias("late_records"),
+        F.max_by(F.col("last").bitwiseAND(3), F.struct(F.shiftright("last", 2), "rec_id")).alias("current"))
     labelled = F.dayofmonth("datetime") <= 19
     per_station = per_hour.groupBy("station_id").agg(
         F.sum("rows").cast("bigint").alias("rows"),
@@ -462,8 +474,8 @@ def station_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("hours"),
         F.count(F.when(F.col("records") > 1, 1)).alias("corrected_hours"),
         F.sum("late_records").cast("bigint").alias("late_records"),
-        F.count(F.when(F.col("_cur.weather").isNull(), 1)).alias("null_weather_hours"),
-        F.count(F.when(F.col("_cur.count") == 0, 1)).alias("zero_count_hours"),
+        F.count(F.when(F.col("current") >= 2, 1)).alias("null_weather_hours"),
+        F.count(F.when(F.col("current") % 2 == 1, 1)).alias("zero_count_hours"),
         F.min("datetime").alias("first_hour"),
         F.max("datetime").alias("last_hour"),
         F.count(F.when(labelled, 1)).alias("_labelled_seen"))
