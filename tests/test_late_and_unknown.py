@@ -60,6 +60,24 @@ def test_interrupted_merge_leaves_the_history_readable(spark, small_dir, tmp_pat
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_small_uploads_do_not_rewrite_their_months(spark, small_dir, tmp_path):
+    """Each upload adds one invented record to a month that has many, until the changes have grown."""
+    rentals, stations = (tables.load(spark, small_dir, t) for t in (tables.RENTALS, tables.STATIONS))
+    station, folder = stations.first().station_id, str(tmp_path / "history")
+    feed_upsert.initialise(rentals, folder)
+    before = feed_upsert.read_history(spark, folder).count()
+    written = []
+    for i in range(1, 9):
+        line = f"2023-05-31 0{i}:00:00,{station},2,0,1,1,10,10,50,5,1,{i},{1 + i}"
+        records = feed.valid_records(feed.validate(upload(spark, i, line), stations), with_system=True)
+        feed_upsert.merge_records(records, folder)
+        written.append(spark.read.parquet(f"{folder}/version={i + 1:08d}").count())
+        assert feed_upsert.read_history(spark, folder).count() == before + i
+    assert written[0] == 1 and max(written) > 8
+    added = feed_upsert.current_history(spark, folder).where("source = 'feed'")
+    assert sorted(r["count"] for r in added.collect()) == list(range(2, 10))
+
+
 def test_history_can_start_without_rentals(spark, small_dir, tmp_path):
     rentals, stations = (tables.load(spark, small_dir, t) for t in (tables.RENTALS, tables.STATIONS))
     folder = str(tmp_path / "history")

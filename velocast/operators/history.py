@@ -54,6 +54,8 @@ HISTORY_SCHEMA = """station_id long, datetime timestamp_ntz, system_id long, sea
     weather int, temp double, atemp double, humidity double, windspeed double, casual long, registered long, count long,
     arrived_at timestamp_ntz, source string, rec_id long, upload_id long, line_no int"""
 HISTORY_COLUMNS = [column.split()[0] for column in HISTORY_SCHEMA.split(",")]
+#: Columns that tell which of two records of a station-hour is valid.
+ARRIVAL = ["arrived_at", "source", "upload_id", "line_no", "rec_id"]
 
 
 def history_candidates(rentals: DataFrame) -> DataFrame:
@@ -83,4 +85,4 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
     ranked = candidates.withColumn("_is_feed", (F.col("source") == "feed").cast("int"))
     picked = latest_per_key(ranked, STATION_HOUR,
                             ["arrived_at", "_is_feed", "upload_id", "line_no", "rec_id"])
-    return picked.select(*HISTORY_COLUMNS)
+    return picked.select(*candidates.columns)

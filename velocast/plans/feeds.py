@@ -46,7 +46,7 @@ def rental_history_upsert(spark: SparkSession, base_dir: str,
 
     Without ``history_dir`` the merged history is returned as a DataFrame.
     With it, the history table there (started from the rental records if it
-    does not exist) gets new versions of the months they touch, and
+    does not exist) gets a new version with the merged records, and
     invalid lines are first written to ``quarantine_dir`` when given."""
     if history_dir is None:
         return merged_history(spark, base_dir)

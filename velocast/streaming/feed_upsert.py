@@ -3,9 +3,11 @@
 Each micro-batch holds whole uploads.  Its lines are validated against the
 station table; invalid data lines go to the quarantine table (one folder per
 batch), valid records are merged into the history table.  The history is
-partitioned by month.  A merge writes the months it touches as a new version
-beside the old ones, and readers take each month's latest complete version, so
-they never miss one.  The merge keeps, per station-hour, the latest
+partitioned by month.  A merge writes a new version beside the old ones.  It
+holds only the merged records, and a month is written whole again once such
+changes have grown to a share of it, so that small uploads cost little however
+long the history is.  Readers merge each month's latest whole copy with its later
+changes, from complete versions only, so they never miss one.  Merging keeps, per station-hour, the latest
 arrival (ties to an upload over the history, then larger upload id, line
 number and record id); it is idempotent, so a batch re-run after a restart
 leaves the history as it was.
@@ -23,13 +25,15 @@ from velocast.session import materialize
 from velocast.sources import feed
 from velocast.streaming import sinks
 
-MONTH = "month"
+MONTH, CHANGES = "month", "changes"
+#: A month is written whole again once its changes take up this share of its bytes.
+REWRITE_AT = 0.25
 OUTPUT_COLUMNS = ["station_id", "datetime", "system_id", "count", "casual", "registered",
                   "arrived_at", "source"]
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.trunc(F.to_date("datetime"), "month"))
+def _with_month(df: DataFrame, name: str = MONTH) -> DataFrame:
+    return df.withColumn(name, F.trunc(F.to_date("datetime"), "month"))
 
 
 class _Folder:
@@ -51,38 +55,57 @@ class _Folder:
             return []
         return sorted(s.getPath().toString() for s in self.files.listStatus(self.path_of(self.path)))
 
+    def size(self) -> int:
+        return self.files.getContentSummary(self.path_of(self.path)).getLength()
 
-def month_folders(spark: SparkSession, history_dir: str) -> dict[str, str]:
-    """The folder of each month's latest complete version, by the month's first day."""
-    latest = {}
+
+def month_folders(spark: SparkSession, history_dir: str) -> dict[str, list[str]]:
+    """By each month's first day, the folder of its latest whole copy and those of later changes."""
+    found: dict[str, list[str]] = {}
     for version in _Folder(spark, history_dir).children():  # in ascending order
         folder = _Folder(spark, version)
         if folder.has("_complete"):
-            latest |= {path.rpartition("=")[2]: path for path in folder.children() if f"/{MONTH}=" in path}
-    return latest
-
-
-def write_version(df: DataFrame, history_dir: str) -> None:
-    """Write the months of ``df`` as a new version.  It counts once its marker
-    file is there, so one that was cut off is ignored."""
-    spark = df.sparkSession
+            for path in folder.children():
+                kind, _, month = path.rpartition("/")[2].partition("=")
+                if kind == MONTH:
+                    found[month] = [path]
+                elif kind == CHANGES:
+                    found[month].append(path)
+    return found
+
+
+def write_version(spark: SparkSession, history_dir: str, whole: DataFrame | None, changes: DataFrame | None = None) -> None:
+    """Write whole months, changes of others, or both as a new version.  It counts
+    once its marker file is there, so one that was cut off is ignored."""
     number = max((int(v.rpartition("=")[2]) for v in _Folder(spark, history_dir).children()), default=0) + 1
     folder = _Folder(spark, f"{history_dir.rstrip('/')}/version={number:08d}")
-    _with_month(df).write.partitionBy(MONTH).parquet(folder.path)
+    for kind, df in ((MONTH, whole), (CHANGES, changes)):
+        if df is not None:
+            _with_month(df, kind).write.mode("append").partitionBy(kind).parquet(folder.path)
     folder.mark("_complete")
 
 
-def read_history(spark: SparkSession, history_dir: str, months: list[str] | None = None) -> DataFrame:
-    """The history, or that of some months, by their first day."""
-    latest = month_folders(spark, history_dir)
-    paths = [path for month, path in latest.items() if months is None or month in months]
-    return spark.read.schema(history.HISTORY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], history.HISTORY_SCHEMA)
+def read_history(spark: SparkSession, history_dir: str, months: list[str] | None = None,
+                 columns: list[str] = history.HISTORY_COLUMNS) -> DataFrame:
+    """``columns`` of the history, or of some months, by their first day."""
+    chosen = [paths for month, paths in month_folders(spark, history_dir).items() if months is None or month in months]
+    settled = [paths[0] for paths in chosen if len(paths) == 1]
+    changed = [path for paths in chosen if len(paths) > 1 for path in paths]
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(history.HISTORY_SCHEMA).parquet(*paths)
+
+    out = read(settled).select(*columns) if settled else spark.createDataFrame([], history.HISTORY_SCHEMA).select(*columns)
+    if changed:
+        needed = [c for c in history.HISTORY_COLUMNS if c in {*columns, *history.STATION_HOUR, *history.ARRIVAL}]
+        out = out.unionByName(history.merge_latest(read(changed).select(*needed)).select(*columns))
+    return out
 
 
 def initialise(rentals: DataFrame, history_dir: str) -> None:
     """Start the history table from the rental records, unless it has begun."""
     if not month_folders(rentals.sparkSession, history_dir):
-        write_version(history.merge_latest(history.history_candidates(rentals)), history_dir)
+        write_version(rentals.sparkSession, history_dir, history.merge_latest(history.history_candidates(rentals)))
 
 
 def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
@@ -92,15 +115,24 @@ def apply_batch(lines: DataFrame, stations: DataFrame, history_dir: str,
     merge_records(feed.valid_records(validated, with_system=True), history_dir)
 
 
+def _outgrown(spark: SparkSession, paths: list[str]) -> bool:
+    whole, *changes = (_Folder(spark, path).size() for path in paths)
+    return sum(changes) > REWRITE_AT * whole
+
+
 def merge_records(records: DataFrame, history_dir: str) -> None:
-    """Merge valid upload records into the history table, writing only the
-    months they touch; merging the same records again changes nothing.  One
-    merge may run at a time.  Older versions stay until the user removes them."""
+    """Merge valid upload records into the history table; merging the same
+    records again changes nothing.  One merge may run at a time.  Older
+    versions stay until the user removes those that no month is read from."""
     spark = records.sparkSession
-    months = [str(r[MONTH]) for r in _with_month(records).select(MONTH).distinct().collect()]
+    new = materialize(history.merge_latest(history.feed_candidates(records)))
+    months = [str(r[MONTH]) for r in _with_month(new).select(MONTH).distinct().collect()]
+    kept = month_folders(spark, history_dir)
+    rewritten = [m for m in months if m not in kept or _outgrown(spark, kept[m])]
+    at = F.trunc(F.to_date("datetime"), "month").cast("string").isin(rewritten)
+    whole = history.merge_latest(read_history(spark, history_dir, rewritten).unionByName(new.where(at))) if rewritten else None
     if months:
-        current = read_history(spark, history_dir, months)
-        write_version(history.merge_latest(current.unionByName(history.feed_candidates(records))), history_dir)
+        write_version(spark, history_dir, whole, new.where(~at) if len(rewritten) < len(months) else None)
 
 
 def start(spark: SparkSession, source_dir: str, schema: T.StructType, stations: DataFrame,
@@ -117,4 +149,4 @@ def start(spark: SparkSession, source_dir: str, schema: T.StructType, stations:
 
 
 def current_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    return read_history(spark, history_dir).select(*OUTPUT_COLUMNS)
+    return read_history(spark, history_dir, columns=OUTPUT_COLUMNS)
