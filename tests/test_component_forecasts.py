@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velocast.functions import targets
+from velocast.operators import binned
 from velocast.plans import common, component_forecasts, recipes
 
 SMALL = {"random_forest": {"n_trees": 8}, "boosted_trees": {"rounds": 6, "learn_rate": 0.3}, "mlp": {"iterations": 25}}
@@ -33,3 +34,13 @@ def test_forecast_is_the_sum_of_its_parts(spark, small_dir):
     assert 0.9 * len(got) < len(known) and (known[["casual_pred", "registered_pred"]] >= 0).all().all()
     assert ((known.casual_pred + known.registered_pred - known["count"]).abs() < 1e-9).all()
     assert got[got["count"].isna()][["casual_pred", "registered_pred"]].isna().all().all()
+
+
+def test_forests_are_fitted_once_to_equal_hours(spark, small_dir, monkeypatch):
+    """Stations that share their city's weather add rows but no points."""
+    read, chunks = [], binned.chunks
+    monkeypatch.setattr(binned, "chunks", lambda *a: read.append(chunks(*a)) or read[-1])
+    recipe, current = recipes.tree_year(), common.current(spark, small_dir)
+    crowded = current.crossJoin(spark.range(4).select("id")).drop("id")
+    component_forecasts.component_predictions(crowded, current, recipe, "rec_id", "casual", "random_forest", n_trees=1)
+    assert read[0].map(lambda c: len(c.count)).sum() < 0.3 * read[0].map(lambda c: float(c.count.sum())).sum()
